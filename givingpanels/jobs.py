@@ -449,3 +449,61 @@ def top_physician_recipients_by_state(spark: SparkSession, base_dir: str) -> Dat
 def approx_recipient_donor_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch-based distinct donors per recipient and cycle."""
     return recipients.recipient_donor_counts(_gifts(spark, base_dir))
+
+
+# --- gift filings as a stream ---------------------------------------------
+
+
+def _run_upsert_stream(spark: SparkSession, base_dir: str) -> str:
+    from givingpanels.session import scratch_path
+    from givingpanels.sources.tables import table_path
+    from givingpanels.streaming import gifts as stream
+    root = scratch_path(spark, "gift-stream")
+    target = f"{root}/target"
+    q = stream.start_latest_filings(spark, table_path(base_dir, "itemized_gifts"), target,
+                                    f"{root}/checkpoint")
+    q.awaitTermination()
+    return target
+
+
+def gift_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current gifts after streaming every filing through the latest-filing upsert."""
+    from givingpanels.streaming import gifts as stream
+    return stream.current_gifts(spark, _run_upsert_stream(spark, base_dir))
+
+
+def gift_stream_recipient_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running recipient x cycle totals over the stream, amendments applied."""
+    from givingpanels.streaming import gifts as stream
+    return stream.recipient_totals(spark, _run_upsert_stream(spark, base_dir))
+
+
+def gift_stream_weekly_physician_dollars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly rostered-physician dollars by gift date over the stream."""
+    from givingpanels.streaming import gifts as stream
+    return stream.weekly_physician_dollars(spark, _run_upsert_stream(spark, base_dir),
+                                           _roster(spark, base_dir))
+
+
+def gift_stream_late_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filings more than a year after the gift date, per cycle and recipient type."""
+    from givingpanels.session import scratch_path
+    from givingpanels.sources.tables import table_path
+    from givingpanels.streaming import gifts as stream
+    root = scratch_path(spark, "late-filings")
+    q = stream.start_late_filings(spark, table_path(base_dir, "itemized_gifts"), f"{root}/out",
+                                  f"{root}/checkpoint")
+    q.awaitTermination()
+    return stream.late_filings(spark, f"{root}/out")
+
+
+def gift_stream_windowed_totals_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily recipient totals by gift date, days closed after a 30-day lateness bound."""
+    from givingpanels.session import scratch_path
+    from givingpanels.sources.tables import table_path
+    from givingpanels.streaming import gifts as stream
+    root = scratch_path(spark, "daily-totals")
+    q = stream.start_daily_totals(spark, table_path(base_dir, "itemized_gifts"), f"{root}/out",
+                                  f"{root}/checkpoint")
+    q.awaitTermination()
+    return stream.daily_totals(spark, f"{root}/out")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from givingpanels.functions.columns import strip_ws, try_integer, try_number
 
-# Split on commas that are outside double quotes (an even number of quotes
-# follows the comma up to the end of the line).
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A double-quoted field (commas inside do not split). Quoted fields hold
+# names only, so they are collapsed before a plain comma split, which keeps
+# the split linear in the line length.
+QUOTED = r'"[^"]*"'
 
 INT_FIELDS = ["statefips", "countyfips", "geocat", "agecat", "racecat", "sexcat", "iprcat"]
 DOUBLE_FIELDS = ["nipr", "nui", "nic", "pctui"]
@@ -38,7 +39,7 @@ def find_headers(lines: DataFrame) -> DataFrame:
 
 def _field(fields: Column, names: Column, name: str) -> Column:
     pos = F.array_position(names, name).cast("int")
-    return F.when(pos > 0, F.element_at(fields, pos))
+    return F.when(pos > 0, F.try_element_at(fields, pos))
 
 
 def _classified_lines(lines: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def _classified_lines(lines: DataFrame) -> DataFrame:
     headers = find_headers(lines)
     body = lines.join(F.broadcast(headers), "file_name").filter(
         F.col("line_no") > F.col("header_line"))
-    fields = F.split(F.col("line"), FIELD_SPLIT)
+    fields = F.split(F.regexp_replace(F.col("line"), QUOTED, "q"), ",")
     body = body.withColumn("fields", fields)
     geocat = _field(F.col("fields"), F.col("names"), "geocat")
     is_data = (F.size("fields") == F.size("names")) & strip_ws(geocat).rlike(r"^[+-]?[0-9]+$")
