@@ -86,7 +86,8 @@ def donor_rollup(contributions: DataFrame) -> DataFrame:
     """
     valid = contributions.filter(
         F.col("cid").isNotNull() & F.col("cycle").isNotNull() & (F.col("amount") > 0))
-    amount, party, score = F.col("amount"), F.col("recipient_party"), F.col("recipient_cfscore")
+    # Recoding is idempotent, so raw and already-recoded party text both work.
+    amount, party, score = F.col("amount"), recode_party("recipient_party"), F.col("recipient_cfscore")
 
     def csum(e):
         return F.coalesce(F.sum(e), F.lit(0.0))
