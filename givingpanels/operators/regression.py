@@ -109,7 +109,7 @@ def _select_columns(xtx: np.ndarray, order: Sequence[int], tol: float = COLLINEA
 
 def fit(df: DataFrame, y: str, xs: Sequence[str], cluster: str, unit: str | None = None,
         period: str | None = None, intercept: bool | None = None,
-        k_extra: int | None = None) -> Fit:
+        k_extra: int | None = None, period_levels: Sequence | None = None) -> Fit:
     """Least squares of ``y`` on ``xs`` with optional unit and period effects.
 
     Rows with a missing outcome, regressor, effect or cluster are dropped.
@@ -128,7 +128,8 @@ def fit(df: DataFrame, y: str, xs: Sequence[str], cluster: str, unit: str | None
     dummies: list[str] = []
     n_periods = 0
     if period:
-        levels = sorted(r[0] for r in base.select(period).distinct().collect())
+        levels = sorted(period_levels if period_levels is not None else
+                        (r[0] for r in base.select(period).distinct().collect()))
         n_periods = len(levels)
         dummies = [f"_d{i}" for i in range(1, len(levels))]
         base = base.withColumns({d: (F.col(period) == F.lit(levels[i + 1])).cast("double")

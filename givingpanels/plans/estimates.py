@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from givingpanels.functions import presets
 from givingpanels.operators import regression
+from givingpanels.session import cut_lineage
 
 COEF_SCHEMA = ("outcome string, effects string, term string, estimate double, se double, "
                "t double, p double, n long, r2 double")
@@ -23,6 +24,9 @@ def covariate_models(spark: SparkSession, panel: DataFrame,
                      outcomes=presets.SURVEY_OUTCOMES,
                      covariates=presets.SURVEY_COVARIATES) -> DataFrame:
     """Each outcome on the covariates, pooled and with county and year effects."""
+    # Every fit makes three passes; the panel is materialized once in the
+    # shared checkpoint folder instead of being recomputed from raw records.
+    panel = cut_lineage(panel)
     rows = []
     for outcome in outcomes:
         for effects in ("none", "county_year"):
@@ -73,8 +77,9 @@ def _event_rows(panel: DataFrame, outcome: str, label: str, exposure: str,
     regs = {k: f"_k{k}".replace("-", "m") for k in ks if k != ref}
     d = d.withColumns({name: F.col(exposure) * (F.col("k") == k).cast("double")
                        for k, name in regs.items()})
+    # Cycles present are exactly the observed event times shifted by the event year.
     f = regression.fit(d, outcome, list(regs.values()), cluster="state_fips",
-                       unit="county_fips", period="cycle")
+                       unit="county_fips", period="cycle", period_levels=[k + event for k in ks])
     by_name = {name: k for k, name in regs.items()}
     rows = [(outcome, ref, 0.0, 0.0, 0.0, 0.0, ref + event, label)]
     for term, est, se in zip(f.terms, f.estimate, f.se):
@@ -94,6 +99,7 @@ def event_study(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
     spark = county.sparkSession
     p = county.filter(F.col(exposure).isNotNull()).withColumn(
         "k", (F.col("cycle") - event).cast("int")).filter(F.col("k") >= k_min)
+    p = cut_lineage(p)
     rows = []
     for outcome, label in outcomes:
         rows += _event_rows(p, outcome, label, exposure, event, ref)
@@ -105,8 +111,8 @@ def event_study(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
 def exposure_did(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
                  exposure: str = "pre_uninsured_rate", event: int = presets.EVENT_YEAR) -> DataFrame:
     spark = county.sparkSession
-    p = county.filter(F.col(exposure).isNotNull()).withColumn(
-        "_treat", F.col(exposure) * (F.col("cycle") >= event).cast("double"))
+    p = cut_lineage(county.filter(F.col(exposure).isNotNull()).withColumn(
+        "_treat", F.col(exposure) * (F.col("cycle") >= event).cast("double")))
     rows = []
     for outcome, _ in outcomes:
         f = regression.fit(p.filter(F.col(outcome).isNotNull()), outcome, ["_treat"],
@@ -120,8 +126,8 @@ def exposure_did(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
 
 def did_means(county: DataFrame, exposure: DataFrame, event: int = presets.EVENT_YEAR) -> DataFrame:
     """Mean polarization before/after the event in high and low exposure counties."""
-    rows = county.filter(F.col("pre_uninsured_rate").isNotNull()
-                         & F.col("polarization_tilt").isNotNull())
+    rows = cut_lineage(county.filter(F.col("pre_uninsured_rate").isNotNull()
+                                     & F.col("polarization_tilt").isNotNull()))
     present = exposure.join(rows.select("county_fips").distinct(), "county_fips", "left_semi")
     # One scalar over counties (a bounded set) reaches the driver.
     med = present.agg(F.percentile("pre_uninsured_rate", 0.5)).first()[0]
@@ -151,6 +157,7 @@ def donor_fe(donor_panel: DataFrame, exposure: DataFrame,
     d = donor_panel.join(F.broadcast(exposure.select("county_fips", "pre_uninsured_rate")),
                          "county_fips").withColumn(
         "_treat", F.col("pre_uninsured_rate") * (F.col("cycle") >= event).cast("double"))
+    d = cut_lineage(d)
     f = regression.fit(d, "tilt", ["_treat"], cluster="state_fips", unit="cid", period="cycle")
     n_donors = d.filter(F.col("tilt").isNotNull()).select("cid").distinct().count()
     est = _num(f.estimate[0]) if f.terms else None

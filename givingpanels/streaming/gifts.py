@@ -108,7 +108,8 @@ class LatestFilingSink:
 
 
 def start_latest_filings(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True):
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
+                         trigger_interval: str = "10 seconds"):
     """Start the upsert stream; returns the running StreamingQuery."""
     s = read_gift_stream(spark, source, max_files_per_trigger)
     payload = F.struct(*[F.col(c) for c in GIFT_COLUMNS if c != "transaction_id"])
@@ -121,7 +122,7 @@ def start_latest_filings(spark: SparkSession, source: str, target: str, checkpoi
                      "n_versions")
     w = (out.writeStream.outputMode("update").foreachBatch(LatestFilingSink(target))
          .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
     return w.start()
 
 
