@@ -174,21 +174,26 @@ def attribute_conflicts(gifts: DataFrame) -> DataFrame:
         "n_names", "n_seats")
 
 
-def validate_gifts(gifts: DataFrame) -> DataFrame:
-    """Each filing with the first failing check as its reason (NULL when valid)."""
+def reason_expression():
+    """The first failing check of a gift filing, NULL when every check passes."""
     c = F.col
     rid_blank = c("recipient_rid").isNull() | (strip_ws("recipient_rid") == "")
     start = F.make_date(c("cycle") - 1, F.lit(1), F.lit(1))
     end = F.make_date(c("cycle"), F.lit(12), F.lit(31))
-    reason = (F.when(c("amount").isNull(), "amount_missing")
-              .when(c("amount") <= 0, "amount_not_positive")
-              .when(rid_blank, "recipient_missing")
-              .when(c("contributor_cid").isNull(), "donor_missing")
-              .when(c("date").isNull(), "date_missing")
-              .when(~c("date").between(start, end), "date_outside_cycle")
-              .when(c("filed_at") < c("date").cast("timestamp"), "filed_before_gift"))
-    return gifts.select("transaction_id", "filed_at", "amount", reason.alias("reason")).select(
-        "transaction_id", "filed_at", "amount", c("reason").isNull().alias("valid"), "reason")
+    return (F.when(c("amount").isNull(), "amount_missing")
+            .when(c("amount") <= 0, "amount_not_positive")
+            .when(rid_blank, "recipient_missing")
+            .when(c("contributor_cid").isNull(), "donor_missing")
+            .when(c("date").isNull(), "date_missing")
+            .when(~c("date").between(start, end), "date_outside_cycle")
+            .when(c("filed_at") < c("date").cast("timestamp"), "filed_before_gift"))
+
+
+def validate_gifts(gifts: DataFrame) -> DataFrame:
+    """Each filing with the first failing check as its reason (NULL when valid)."""
+    checked = gifts.select("transaction_id", "filed_at", "amount", reason_expression().alias("reason"))
+    return checked.select("transaction_id", "filed_at", "amount",
+                          F.col("reason").isNull().alias("valid"), "reason")
 
 
 def column_profile(gifts: DataFrame) -> DataFrame:
