@@ -99,7 +99,7 @@ def _select_columns(xtx: np.ndarray, order: Sequence[int], tol: float = COLLINEA
         if kept:
             a = xtx[np.ix_(kept, kept)]
             b = xtx[np.ix_(kept, [j])]
-            resid = xtx[j, j] - float(b.T @ np.linalg.solve(a, b))
+            resid = xtx[j, j] - float((b.T @ np.linalg.solve(a, b))[0, 0])
         else:
             resid = xtx[j, j]
         if resid > tol * xtx[j, j]:
