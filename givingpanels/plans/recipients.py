@@ -27,8 +27,13 @@ LATEST_COLUMNS = ["transaction_id", "cycle", "date", "filed_at", "amount", "cid"
 
 
 def version_order():
-    """Ordering of filings of one transaction: later filing, then non-NULL, larger amount."""
-    return F.struct(F.col("filed_at"), F.col("amount").isNotNull(), F.col("amount"))
+    """Ordering of filings of one transaction: later filing, then non-NULL, larger amount.
+
+    Filings tied on both are settled by the remaining columns in table order
+    (NULL lowest), so the kept row never depends on input order.
+    """
+    rest = [F.col(c) for c in GIFT_COLUMNS if c not in ("transaction_id", "filed_at", "amount")]
+    return F.struct(F.col("filed_at"), F.col("amount").isNotNull(), F.col("amount"), *rest)
 
 
 def latest_filing(gifts: DataFrame) -> DataFrame:
