@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from givingpanels.functions import presets
 from givingpanels.functions.columns import normalize_zip
 from givingpanels.operators import geo, matrix, panels
+from givingpanels.operators.joins import join_dimension
 from givingpanels.sources.tables import (CONTRIBUTOR_ALIASES, RECIPIENT_ALIASES, read_table,
                                          resolve_columns)
 
@@ -204,6 +205,7 @@ def panel_coverage(donor_panel: DataFrame, county: DataFrame) -> DataFrame:
 def zip_match_report(inp: MatrixInputs, donor_cycle: DataFrame | None = None) -> DataFrame:
     """Per cycle, donor-cycles that lose their ZIP or find no crosswalk county."""
     dc = donor_cycle if donor_cycle is not None else donor_cycles(inp)
+    # One row per five-digit ZIP (at most 100,000), so it is always broadcast.
     xw = crosswalk(inp).groupBy("zip5").agg(F.count(F.lit(1)).alias("n_counties"))
     z = dc.withColumn("zip5", normalize_zip("contributor_zipcode", "contributor_state"))
     j = z.join(F.broadcast(xw), "zip5", "left")
@@ -313,12 +315,11 @@ def physician_share_of_county_dollars(inp: MatrixInputs) -> DataFrame:
         normalize_zip("contributor_zipcode", "contributor_state").alias("zip5"))
     rec = inp.recipients.filter(F.col("cycle").between(matrix.FIRST_CYCLE, matrix.LAST_CYCLE))
     cells = inp.cells.filter(F.col("amount") > 0)
-    from givingpanels.operators.joins import join_dimension
     j = join_dimension(cells, rec.select("matrix_col", "cycle"), "matrix_col")
     per_row = j.groupBy("matrix_row", "cycle").agg(F.sum("amount").alias("amount"))
     withd = per_row.join(ind.filter(F.col("zip5").isNotNull()), "matrix_row")
     xw = crosswalk(inp).select("zip5", "county_fips", "county_assignment_weight")
-    alloc = withd.join(F.broadcast(xw), "zip5")
+    alloc = join_dimension(withd, xw, "zip5")
     dollars = F.col("amount") * F.col("county_assignment_weight")
     g = alloc.groupBy("county_fips", "cycle").agg(
         F.sum(dollars).alias("all_amount"),
