@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from givingpanels import jobs
 from givingpanels.operators import describe, sketches
-from givingpanels.sources.files import scan_csv
+from givingpanels.sources.files import read_expansion_dates, scan_csv
 from givingpanels.sources.tables import read_table
 
 
@@ -104,3 +105,27 @@ def test_flagship_scan_prunes_columns(spark, sf0001, capsys):
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<matrix_row:bigint,matrix_col:bigint,amount:double>" in plan
     assert "most_recent_contributor_occupation" in plan
+
+
+def test_read_expansion_dates_parses_codes_dates_and_flags(spark):
+    d = tempfile.mkdtemp(prefix="expansions-")
+    path = os.path.join(d, "expansions.csv")
+    # A made-up expansion-date file: byte-order mark, CRLF line ends, N/A,
+    # two- and four-digit years, a quoted note with a comma, a code that lost
+    # its leading zero, a row without a code and a blank line.
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("﻿State,Date of Expansion,Notes,Trigger Law?,FIPS\r\n")
+        f.write("Alabama,N/A,,N,01\r\n")
+        f.write("Alaska,9/1/15,,N,02\r\n")
+        f.write("Idaho,1/1/2020,\"Enrollment began 11/1/2019, early\",Y,16\r\n")
+        f.write("Arizona, 1/1/14 ,,y,4\r\n")
+        f.write("Nowhere,1/1/14,,N,\r\n")
+        f.write("\r\n")
+    rows = {r.state: r for r in read_expansion_dates(spark, path).collect()}
+    assert set(rows) == {"Alabama", "Alaska", "Idaho", "Arizona"}
+    assert rows["Alabama"].state_fips == "01" and rows["Alabama"].expansion_date is None
+    assert rows["Alabama"].expanded is False and rows["Alabama"].trigger_law is False
+    assert rows["Alaska"].expansion_date == dt.date(2015, 9, 1)
+    assert rows["Idaho"].expansion_date == dt.date(2020, 1, 1) and rows["Idaho"].trigger_law is True
+    assert rows["Idaho"].notes == "Enrollment began 11/1/2019, early"
+    assert rows["Arizona"].state_fips == "04" and rows["Arizona"].expansion_date == dt.date(2014, 1, 1)
