@@ -23,34 +23,59 @@ INT_FIELDS = ["statefips", "countyfips", "geocat", "agecat", "racecat", "sexcat"
 DOUBLE_FIELDS = ["nipr", "nui", "nic", "pctui"]
 
 
+# White space around a comma, as a Java character class (the same set strip_ws removes).
+_WS = r"[ \t\n\r\x0B\f]"
+
+
 def _names(line: Column) -> Column:
-    return F.transform(F.split(line, ","), lambda x: F.lower(strip_ws(x)))
+    """Comma-split fields, each trimmed and lower-cased.
+
+    Written as whole-line string functions (no per-element lambda), so it
+    stays inside generated code.
+    """
+    tight = F.regexp_replace(F.lower(line), f"{_WS}*,{_WS}*", ",")
+    return F.split(strip_ws(tight), ",")
 
 
 def find_headers(lines: DataFrame) -> DataFrame:
-    """Per file: the first line naming both statefips and geocat, with its field names."""
+    """Per file: the first line naming both statefips and geocat, with its field names.
+
+    Besides the names, the header row carries each parsed field's position,
+    so data lines pick fields by a constant index instead of searching the
+    names on every line.
+    """
     names = _names(F.col("line"))
-    cand = lines.filter(F.array_contains(names, "statefips") & F.array_contains(names, "geocat"))
+    low = F.lower(F.col("line"))
+    maybe = low.contains("statefips") & low.contains("geocat")
+    cand = lines.filter(maybe).filter(F.array_contains(names, "statefips")
+                                      & F.array_contains(names, "geocat"))
     first = cand.groupBy("file_name").agg(
         F.min_by(F.struct(F.col("line_no").alias("header_line"), names.alias("names")),
                  F.col("line_no")).alias("h"))
-    return first.select("file_name", "h.header_line", "h.names")
+    h = first.select("file_name", "h.header_line", "h.names")
+    return h.select("file_name", "header_line", "names",
+                    F.size("names").alias("n_fields"),
+                    *[F.array_position("names", n).cast("int").alias(f"pos_{n}")
+                      for n in ["version", *INT_FIELDS, *DOUBLE_FIELDS]])
 
 
-def _field(fields: Column, names: Column, name: str) -> Column:
-    pos = F.array_position(names, name).cast("int")
+def _field(fields: Column, name: str) -> Column:
+    pos = F.col(f"pos_{name}")
     return F.when(pos > 0, F.try_element_at(fields, pos))
 
 
 def _classified_lines(lines: DataFrame) -> DataFrame:
     """Lines after their file's header, with fields and a data-line flag."""
     headers = find_headers(lines)
-    body = lines.join(F.broadcast(headers), "file_name").filter(
+    # Fields are split once, before the join, so filters that later reach the
+    # join condition read the split array instead of splitting the line again.
+    line = F.col("line")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, QUOTED, "q")).otherwise(line)
+    split = lines.select("file_name", "line_no", F.split(unquoted, ",").alias("fields"))
+    body = split.join(F.broadcast(headers), "file_name").filter(
         F.col("line_no") > F.col("header_line"))
-    fields = F.split(F.regexp_replace(F.col("line"), QUOTED, "q"), ",")
-    body = body.withColumn("fields", fields)
-    geocat = _field(F.col("fields"), F.col("names"), "geocat")
-    is_data = (F.size("fields") == F.size("names")) & strip_ws(geocat).rlike(r"^[+-]?[0-9]+$")
+    geocat = _field(F.col("fields"), "geocat")
+    is_data = (F.size("fields") == F.col("n_fields")) & strip_ws(geocat).rlike(r"^[+-]?[0-9]+$")
     return body.withColumn("is_data", F.coalesce(is_data, F.lit(False)))
 
 
@@ -82,13 +107,20 @@ def parse_strata(lines: DataFrame) -> DataFrame:
     NULL and integer fields take whole numbers only.
     """
     body = _classified_lines(lines).filter("is_data")
-    fields, names = F.col("fields"), F.col("names")
-    version = strip_ws(_field(fields, names, "version"))
+    fields = F.col("fields")
+    # Two projections: the raw text of each named field first, then the typed
+    # values. Keeping them apart stops each field's lookup from being copied
+    # into every check that reads it, which keeps the generated code small.
+    text = body.select(
+        "file_name", "line_no",
+        *[strip_ws(_field(fields, n)).alias(n)
+          for n in ["version", *INT_FIELDS, *DOUBLE_FIELDS]])
+    version = F.col("version")
     cols = [
         "file_name", "line_no",
         F.regexp_extract("file_name", r"([0-9]{4})", 1).try_cast("int").alias("year"),
         F.when(version != "", version).alias("version"),
     ]
-    cols += [try_integer(_field(fields, names, n)).alias(n) for n in INT_FIELDS]
-    cols += [try_number(_field(fields, names, n)).alias(n) for n in DOUBLE_FIELDS]
-    return body.select(*cols)
+    cols += [try_integer(n).alias(n) for n in INT_FIELDS]
+    cols += [try_number(n).alias(n) for n in DOUBLE_FIELDS]
+    return text.select(*cols)
