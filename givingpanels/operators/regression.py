@@ -1,12 +1,15 @@
 """Least squares with absorbed fixed effects and one-way clustered errors.
 
-Every pass over rows is a distributed aggregate; only k x k matrices reach
-the driver. Unit effects are absorbed by subtracting unit means (a window
-partitioned by unit); period effects, which are few, enter as explicit
-dummies that are demeaned along with everything else. This within transform
-is exact on unbalanced panels (Frisch-Waugh-Lovell), so no iteration is
-needed. Cluster scores are summed per cluster and their outer products
-summed again in Spark.
+Rows are read once: one distributed aggregate per cluster collects the
+cluster's cross products Z'Z, Z'y and y'y. Everything else is derived from
+that table, which has one row per cluster: the normal equations are its sum,
+and each cluster's score is Z'y - Z'Z b, so the cluster-robust "meat" is
+summed over clusters in Spark without a second pass over the rows. Only
+k x k matrices reach the driver. Unit effects are absorbed by subtracting
+unit means (a window partitioned by unit); period effects, which are few,
+enter as explicit dummies that are demeaned along with everything else. This
+within transform is exact on unbalanced panels (Frisch-Waugh-Lovell), so no
+iteration is needed.
 """
 
 from __future__ import annotations
@@ -147,12 +150,20 @@ def fit(df: DataFrame, y: str, xs: Sequence[str], cluster: str, unit: str | None
     k = len(zcols)
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("_yraw").alias("sy"),
-            F.sum(F.col("_yraw") * F.col("_yraw")).alias("syy")]
+            F.sum(F.col("_yraw") * F.col("_yraw")).alias("syy"),
+            F.sum(F.col(y) * F.col(y)).alias("yy")]
     aggs += [F.sum(F.col(zcols[i]) * F.col(zcols[j])).alias(f"x{i}_{j}") for i, j in pairs]
     aggs += [F.sum(F.col(zcols[i]) * F.col(y)).alias(f"xy{i}") for i in range(k)]
-    row = work.agg(*aggs).first()
+    # One row per cluster (bounded by the number of clusters, not rows). Both
+    # sums below read it, so it is cached; callers pass inputs whose lineage
+    # is already cut, so a lost block is rebuilt from that point.
+    per_cluster = work.groupBy(cluster).agg(*aggs).cache()
+    totals = [c for c in per_cluster.columns if c != cluster]
+    row = per_cluster.agg(F.count(F.lit(1)).alias("g"),
+                          *[F.sum(c).alias(c) for c in totals]).first()
     n = int(row["n"] or 0)
     if n == 0:
+        per_cluster.unpersist()
         return Fit([], np.array([]), np.array([]), 0, 0, 0, float("nan"), list(xs))
     xtx = np.zeros((k, k))
     for i, j in pairs:
@@ -162,18 +173,21 @@ def fit(df: DataFrame, y: str, xs: Sequence[str], cluster: str, unit: str | None
     a = xtx[np.ix_(kept, kept)]
     b = np.linalg.solve(a, xty[kept])
     kept_names = [zcols[i] for i in kept]
-    resid = F.col(y) - sum((F.lit(float(b[i])) * F.col(c) for i, c in enumerate(kept_names)),
-                           F.lit(0.0))
-    scored = work.withColumn("_e", resid)
     m = len(kept_names)
-    per_cluster = scored.groupBy(cluster).agg(
-        F.sum(F.col("_e") * F.col("_e")).alias("_ee"),
-        *[F.sum(F.col(c) * F.col("_e")).alias(f"s{i}") for i, c in enumerate(kept_names)])
+
+    def cross(i: int, j: int):
+        return F.col(f"x{min(i, j)}_{max(i, j)}")
+
+    # Each cluster's score s = Z'y - Z'Z b, from its cross products.
+    scores = {f"s{p}": F.col(f"xy{i}") - sum((F.lit(float(b[q])) * cross(i, jj)
+                                               for q, jj in enumerate(kept)), F.lit(0.0))
+              for p, i in enumerate(kept)}
+    scored = per_cluster.select(*[v.alias(name) for name, v in scores.items()])
     mpairs = [(i, j) for i in range(m) for j in range(i, m)]
-    row2 = per_cluster.agg(
-        F.count(F.lit(1)).alias("g"), F.sum("_ee").alias("ssr"),
+    row2 = scored.agg(
         *[F.sum(F.col(f"s{i}") * F.col(f"s{j}")).alias(f"m{i}_{j}") for i, j in mpairs]).first()
-    g = int(row2["g"])
+    per_cluster.unpersist()
+    g = int(row["g"])
     meat = np.zeros((m, m))
     for i, j in mpairs:
         meat[i, j] = meat[j, i] = row2[f"m{i}_{j}"] or 0.0
@@ -186,7 +200,8 @@ def fit(df: DataFrame, y: str, xs: Sequence[str], cluster: str, unit: str | None
     inv = np.linalg.inv(a)
     factor = (g / (g - 1) if g > 1 else float("nan")) * ((n - 1) / (n - kk) if n > kk else float("nan"))
     v = factor * inv @ meat @ inv
-    ssr = float(row2["ssr"])
+    # Residual sum of squares y'y - 2 b'Z'y + b'Z'Z b over the kept columns.
+    ssr = max(float(row["yy"] or 0.0) - 2.0 * float(b @ xty[kept]) + float(b @ a @ b), 0.0)
     tss = float(row["syy"]) - float(row["sy"]) ** 2 / n
     r2 = 1.0 - ssr / tss if tss > 0 else float("nan")
     terms = [INTERCEPT if kept_names[i] == "_const" else kept_names[i] for i in slopes]
