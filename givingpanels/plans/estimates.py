@@ -71,9 +71,8 @@ def model_comparison(models: DataFrame) -> DataFrame:
 
 
 def _event_rows(panel: DataFrame, outcome: str, label: str, exposure: str,
-                event: int, ref: int) -> list[tuple]:
+                event: int, ref: int, ks: list[int]) -> list[tuple]:
     d = panel.filter(F.col(outcome).isNotNull())
-    ks = sorted(r[0] for r in d.select("k").distinct().collect())
     regs = {k: f"_k{k}".replace("-", "m") for k in ks if k != ref}
     d = d.withColumns({name: F.col(exposure) * (F.col("k") == k).cast("double")
                        for k, name in regs.items()})
@@ -100,9 +99,13 @@ def event_study(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
     p = county.filter(F.col(exposure).isNotNull()).withColumn(
         "k", (F.col("cycle") - event).cast("int")).filter(F.col("k") >= k_min)
     p = cut_lineage(p)
+    # The event times observed with each outcome, for all outcomes in one
+    # aggregate (at most one value per cycle each).
+    seen = p.agg(*[F.collect_set(F.when(F.col(o).isNotNull(), F.col("k"))).alias(f"_ks{i}")
+                   for i, (o, _) in enumerate(outcomes)]).first()
     rows = []
-    for outcome, label in outcomes:
-        rows += _event_rows(p, outcome, label, exposure, event, ref)
+    for i, (outcome, label) in enumerate(outcomes):
+        rows += _event_rows(p, outcome, label, exposure, event, ref, sorted(seen[f"_ks{i}"]))
     return spark.createDataFrame(
         rows, "outcome string, k_val int, est double, se double, ci_lo double, ci_hi double, "
               "year int, outcome_lab string")

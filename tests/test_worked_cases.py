@@ -276,3 +276,45 @@ def test_collinear_regressor_is_dropped(spark):
 def test_student_t_p_values():
     assert math.isclose(regression.student_t_two_sided(2.0, 10), 0.0733880347707, rel_tol=1e-8)
     assert math.isclose(regression.student_t_two_sided(0.0, 5), 1.0)
+
+
+def test_event_study_matches_dense_dummy_regression(spark, sf001):
+    from givingpanels import jobs
+    from givingpanels.functions import presets
+    from givingpanels.plans import estimates
+
+    county = jobs.county_polarization_panel(spark, sf001)
+    got = estimates.event_study(county).collect()
+    panel = county.filter(F.col("pre_uninsured_rate").isNotNull()).collect()
+    event, ref, k_min = presets.EVENT_YEAR, presets.EVENT_REF, presets.EVENT_K_MIN
+    checked = 0
+    for outcome, _ in presets.EVENT_OUTCOMES:
+        rows = [r for r in panel if r[outcome] is not None and r.cycle - event >= k_min]
+        ours = {r.k_val: r for r in got if r.outcome == outcome and r.k_val != ref}
+        if not ours:
+            continue
+        ks = sorted(ours)
+        counties = sorted({r.county_fips for r in rows})
+        cycles = sorted({r.cycle for r in rows})
+        # Exposure x event-time dummies, then county and cycle dummies (first of each left out).
+        X = np.array([[r.pre_uninsured_rate * float(r.cycle - event == k) for k in ks]
+                      + [1.0] + [float(r.county_fips == c) for c in counties[1:]]
+                      + [float(r.cycle == c) for c in cycles[1:]] for r in rows])
+        assert np.linalg.matrix_rank(X) == X.shape[1]
+        y = np.array([float(r[outcome]) for r in rows])
+        b, *_ = np.linalg.lstsq(X, y, rcond=None)
+        e = y - X @ b
+        inv = np.linalg.inv(X.T @ X)
+        meat = np.zeros((X.shape[1], X.shape[1]))
+        states = sorted({r.state_fips for r in rows})
+        for s in states:
+            idx = [i for i, r in enumerate(rows) if r.state_fips == s]
+            sc = X[idx].T @ e[idx]
+            meat += np.outer(sc, sc)
+        g, n, kk = len(states), len(rows), len(ks) + len(cycles)
+        v = g / (g - 1) * (n - 1) / (n - kk) * inv @ meat @ inv
+        for i, k in enumerate(ks):
+            assert math.isclose(ours[k].est, b[i], rel_tol=1e-6, abs_tol=1e-9), (outcome, k)
+            assert math.isclose(ours[k].se, math.sqrt(v[i, i]), rel_tol=1e-5, abs_tol=1e-9), (outcome, k)
+        checked += 1
+    assert checked > 0
