@@ -185,7 +185,8 @@ def fit(df: DataFrame, y: str, xs: Sequence[str], cluster: str, unit: str | None
     scored = per_cluster.select(*[v.alias(name) for name, v in scores.items()])
     mpairs = [(i, j) for i in range(m) for j in range(i, m)]
     row2 = scored.agg(
-        *[F.sum(F.col(f"s{i}") * F.col(f"s{j}")).alias(f"m{i}_{j}") for i, j in mpairs]).first()
+        *[F.sum(F.col(f"s{i}") * F.col(f"s{j}")).alias(f"m{i}_{j}") for i, j in mpairs]
+    ).first() if mpairs else {}
     per_cluster.unpersist()
     g = int(row["g"])
     meat = np.zeros((m, m))
