@@ -69,8 +69,8 @@ def _read_batches(spark: SparkSession, folder: str, before: int | None = None) -
 
 
 def _contribution(df: DataFrame, sign: int) -> DataFrame:
-    """Signed contribution rows of gift versions that count toward totals."""
-    keep = (F.col("amount") > 0) & F.col("rid").isNotNull()
+    """Signed contribution rows of gift versions with a positive amount."""
+    keep = F.col("amount") > 0
     return df.filter(keep).select(
         "transaction_id", "rid", "cycle", "cid", "date", "party",
         (F.col("amount") * sign).alias("d_amount"), F.lit(sign).cast("long").alias("d_gifts"))
@@ -138,7 +138,7 @@ def _deltas(spark: SparkSession, target: str) -> DataFrame:
 
 def recipient_totals(spark: SparkSession, target: str) -> DataFrame:
     """Positive dollars, gifts and distinct donors per (rid, cycle) from the deltas."""
-    d = _deltas(spark, target)
+    d = _deltas(spark, target).filter(F.col("rid").isNotNull())
     per_donor = d.groupBy("rid", "cycle", "cid").agg(
         F.sum("d_amount").alias("amount"), F.sum("d_gifts").alias("n_gifts"))
     g = per_donor.groupBy("rid", "cycle").agg(
@@ -160,10 +160,13 @@ def weekly_physician_dollars(spark: SparkSession, target: str, roster: DataFrame
 
 def _late_columns() -> dict[str, Column]:
     midnight = F.col("date").cast("timestamp")
-    delay_s = F.unix_timestamp("filed_at") - F.unix_timestamp(midnight)
+    # Microseconds, so a filing a fraction of a second past the bound is late.
+    delay_us = F.unix_micros("filed_at") - F.unix_micros(midnight)
+    day_us = 86400 * 1_000_000
     return {
-        "late": (F.col("date").isNotNull() & (delay_s > 365 * 86400)).cast("long"),
-        "delay_days": F.floor(delay_s / 86400).cast("int"),
+        "late": F.coalesce(F.col("date").isNotNull() & (delay_us > 365 * day_us),
+                           F.lit(False)).cast("long"),
+        "delay_days": F.floor(delay_us / F.lit(day_us)).cast("int"),
     }
 
 
