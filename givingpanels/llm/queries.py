@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givingpanels.llm import decontamination, mixing, sharding, simhash, top_k
+from givingpanels.llm import decontamination, language_id, mixing, quality, sharding, simhash, top_k, toxicity
 from givingpanels.sources.tables import table_path
 
 
@@ -61,3 +61,25 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix takes that gives every source its target weight."""
     docs = corpus_table(spark, base_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "source", "mix_shard")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = corpus_table(spark, base_dir, "documents")
+    model = language_id.train(docs.where(~held_out(4, 2)), "text", "lang")
+    found = language_id.identify(docs.select("doc_id", "text", held_out(4, 2).alias("held_out")), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic every document is, learned from three quarters of them and of the labels."""
+    docs, labels = corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels")
+    model = toxicity.train(docs.where(~held_out(4, 2)), labels.where(~held_out(4, 2)))
+    found = toxicity.score(docs.select("doc_id", "text", held_out(4, 2).alias("held_out")), model)
+    return found.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is accepted."""
+    docs = corpus_table(spark, base_dir, "documents").select("doc_id", "lang", "text")
+    return quality.judge(docs, corpus_table(spark, base_dir, "labels"))

@@ -26,8 +26,9 @@ def byte_table(separators: bytes) -> np.ndarray:
     return table
 
 
-# Words run over everything but blanks.
-BLANK_SEPARATED = byte_table(b"\x00 \t\n\x0b\x0c\r")
+# Words run over everything but blanks. NUL is no blank; it counts as a byte that UTF-8 never has.
+BLANK_SEPARATED = byte_table(b" \t\n\x0b\x0c\r")
+BLANK_SEPARATED[0] = 0xFF
 # Words run over a-z, 0-9 and everything beyond ASCII.
 ALPHANUMERIC = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 # Words run over a-z and everything beyond ASCII.
