@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givingpanels.llm import decontamination, language_id, mixing, quality, sharding, simhash, top_k, toxicity
+from givingpanels.llm import bloom_lm, decontamination, language_id, mixing, pii, quality, sharding, simhash, top_k, toxicity
 from givingpanels.sources.tables import table_path
 
 
@@ -83,3 +83,16 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is accepted."""
     docs = corpus_table(spark, base_dir, "documents").select("doc_id", "lang", "text")
     return quality.judge(docs, corpus_table(spark, base_dir, "labels"))
+
+
+def document_lm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document, by exact word counts and by a compact n-gram model."""
+    docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text", held_out(5, 1).alias("held_out"))
+    return bloom_lm.score_texts(docs)
+
+
+def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
+    # Whoever has the key can link surrogates to guesses of the original: a real run passes a secret one.
+    return pii.replace_personal_data(docs, "example-key")

@@ -107,21 +107,21 @@ def near_links(distinct: DataFrame) -> DataFrame:
 
 def near_groups(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per input row: its columns less the text, ``fingerprint``, and ``component_id``.
+    """One row per input row: its columns less the text, ``fingerprint``, ``group_fingerprint`` and ``component_id``.
 
     Texts whose fingerprints differ in at most two bits are linked; a group is
-    everything reachable. component_id is the group's smallest ``row_id``
-    (NULL if the group has none). Rows without words share fingerprint zero and
+    everything reachable. group_fingerprint is the group's smallest fingerprint
+    and component_id its smallest ``row_id`` (NULL if the group has none). Rows without words share fingerprint zero and
     are linked like any others. Repeated rows stay, in the same group.
     """
-    rows = stored(fingerprints(without(docs, "component_id"), text, shingle_words), "fingerprints")
+    rows = stored(fingerprints(without(docs, "component_id", "group_fingerprint"), text, shingle_words), "fingerprints")
     smallest = rows.groupBy("fingerprint").agg(F.min(row_id).alias("_low"))
     smallest = stored(smallest, "distinct-fingerprints")
     grouped = smallest.join(component_of(near_links(smallest)).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = grouped.withColumn("_root", F.coalesce("root", "fingerprint"))
-    lowest = grouped.groupBy("_root").agg(F.min("_low").alias("component_id"))
-    return rows.join(grouped.join(lowest, "_root").select("fingerprint", "component_id"), "fingerprint").select(
-        *[F.col(f"`{c}`") for c in rows.columns], "component_id")
+    grouped = grouped.withColumn("group_fingerprint", F.coalesce("root", "fingerprint"))
+    lowest = grouped.groupBy("group_fingerprint").agg(F.min("_low").alias("component_id"))
+    return rows.join(grouped.join(lowest, "group_fingerprint").select("fingerprint", "group_fingerprint", "component_id"), "fingerprint").select(
+        *[F.col(f"`{c}`") for c in rows.columns], "group_fingerprint", "component_id")
 
 
 def hex_fingerprint(fingerprint: str = "fingerprint") -> Column:
