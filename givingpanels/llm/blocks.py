@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_blocks(docs: DataFrame, row_id: str, text: str) -> DataFrame:
-    """``docs`` dealt by ``_block``, a hash of id and text, one block per shuffle partition.
+BLOCK_BYTES = 16 << 20
+
 
-    A block is worked on as a whole: set the number of shuffle partitions so
-    that one holds some tens of megabytes of text.
-    """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def in_blocks(docs: DataFrame, row_id: str, text: str) -> DataFrame:
+    """``docs`` dealt by ``_block``, a hash of id and text, with about BLOCK_BYTES of text in each block."""
+    held = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    n = 1 + held // BLOCK_BYTES
     return docs.withColumn("_block", F.pmod(F.xxhash64(row_id, text), F.lit(n)).cast("int")).repartition(n, "_block")
