@@ -135,7 +135,7 @@ def text_surprise(docs: DataFrame, trusted: DataFrame, row_id: str, text: str, k
     """``docs`` with _bytes and _bits (the text's total surprise) under a model of ``trusted`` text."""
     blocks = in_blocks(docs, row_id, text)
     counts = count_grams(trusted.select(F.lit(0).alias("_block"), text), text).groupBy("gram").agg(F.sum("n").alias("n"))
-    asked = count_grams(blocks, text).select("_block", "gram")
+    asked = stored(count_grams(blocks, text).select("_block", "gram"), "asked")
     bits = gram_surprise(counts, asked.select("gram").distinct())
     answers = asked.join(bits, "gram")
     kept = [c for c in docs.columns if keep_text or c != text]
