@@ -115,10 +115,10 @@ def county_code(state: Column | str, county: Column | str) -> Column:
 
 
 def clean_county_code(raw: Column | str) -> Column:
-    """County code text: the integer value of its digits padded to five; junk is NULL."""
+    """County code text: the integer value of its digits padded to at least five; junk is NULL."""
     t = strip_ws(col_(raw))
     v = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("long"))
-    return F.when(v.isNotNull() & (v < 100000), F.format_string("%05d", v))
+    return F.when(v.isNotNull(), F.format_string("%05d", v))
 
 
 def state_of(county: Column | str) -> Column:

@@ -432,7 +432,8 @@ def facet_share_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gift_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-null counts of every gift column per recipient id."""
-    return recipients.column_profile(_gifts(spark, base_dir))
+    # A NaN score is a value here, not a gap.
+    return recipients.column_profile(read_table(spark, base_dir, "itemized_gifts", keep_nan=True))
 
 
 def physician_gift_totals(spark: SparkSession, base_dir: str) -> DataFrame:

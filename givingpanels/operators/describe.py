@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from givingpanels.functions.columns import format_fixed
+from givingpanels.session import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -43,6 +44,8 @@ def exact_quantiles(values: DataFrame, probs: Sequence[float],
         "_pid": F.shiftright(F.col("_mid"), _LOCAL_BITS),
         "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
     })
+    # Written once: ranks and offsets below must come from the same partitions.
+    idx = cut_lineage(idx)
     parts = idx.groupBy("_pid", "variable").agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
     w = Window.partitionBy("variable").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,32 +1,17 @@
-"""Joins against dimension tables with a checked broadcast."""
+"""Joins against dimension tables, and unions of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a fact table to a dimension.
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.
-
-    The probe stops after ``max_rows + 1`` rows, so it costs little even when
-    the dimension turns out to be large.
-    """
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only if it is small.
-
-    Above the limit the join is left to a shuffle join, where adaptive
-    execution splits skewed keys.
+    Adaptive execution picks the method by the dimension's measured size and
+    splits skewed keys; building the plan starts no job.
     """
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)
 
 

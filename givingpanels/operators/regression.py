@@ -90,11 +90,19 @@ def student_t_two_sided(t: float, df: float) -> float:
     return regularized_beta(df / (df + t * t), df / 2.0, 0.5)
 
 
-def _select_columns(xtx: np.ndarray, order: Sequence[int], tol: float = COLLINEAR_TOL) -> list[int]:
-    """Keep columns in ``order`` whose residual norm, given earlier kept ones, is not ~0."""
+# Within-unit squares below this share of a column's own are rounding noise: the unit effect absorbs it.
+ABSORBED_TOL = 1e-18
+
+
+def _select_columns(xtx: np.ndarray, order: Sequence[int], squares: np.ndarray,
+                    tol: float = COLLINEAR_TOL) -> list[int]:
+    """Keep columns in ``order`` whose residual norm, given earlier kept ones, is not ~0.
+
+    ``squares`` are the columns' sums of squares before the unit means were taken off.
+    """
     kept: list[int] = []
     for j in order:
-        if xtx[j, j] <= 0:
+        if xtx[j, j] <= ABSORBED_TOL * squares[j]:
             continue
         if kept:
             a = xtx[np.ix_(kept, kept)]
@@ -141,6 +149,7 @@ def fit(df: DataFrame, y: str, xs: Sequence[str], cluster: str, unit: str | None
         dummies = ["_const", *dummies]
     zcols = [*dummies, *xs]
     work = base.withColumn("_yraw", F.col(y))
+    work = work.withColumns({f"_sq{i}": F.col(c) * F.col(c) for i, c in enumerate(zcols)})
     if unit:
         w = Window.partitionBy(unit)
         work = work.withColumns({c: F.col(c) - F.avg(c).over(w) for c in [y, *zcols]})
@@ -150,6 +159,7 @@ def fit(df: DataFrame, y: str, xs: Sequence[str], cluster: str, unit: str | None
             F.sum(F.col("_yraw") * F.col("_yraw")).alias("syy")]
     aggs += [F.sum(F.col(zcols[i]) * F.col(zcols[j])).alias(f"x{i}_{j}") for i, j in pairs]
     aggs += [F.sum(F.col(zcols[i]) * F.col(y)).alias(f"xy{i}") for i in range(k)]
+    aggs += [F.sum(f"_sq{i}").alias(f"sq{i}") for i in range(k)]
     row = work.agg(*aggs).first()
     n = int(row["n"] or 0)
     if n == 0:
@@ -158,7 +168,7 @@ def fit(df: DataFrame, y: str, xs: Sequence[str], cluster: str, unit: str | None
     for i, j in pairs:
         xtx[i, j] = xtx[j, i] = row[f"x{i}_{j}"] or 0.0
     xty = np.array([row[f"xy{i}"] or 0.0 for i in range(k)])
-    kept = _select_columns(xtx, list(range(k)))
+    kept = _select_columns(xtx, list(range(k)), np.array([row[f"sq{i}"] or 0.0 for i in range(k)]))
     a = xtx[np.ix_(kept, kept)]
     b = np.linalg.solve(a, xty[kept])
     kept_names = [zcols[i] for i in kept]

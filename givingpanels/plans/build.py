@@ -106,10 +106,15 @@ def merge_latest_filings(spark: SparkSession, new_rows, current_path: str) -> No
     """Merge filings into the current-gifts table by transaction id.
 
     The union of the current table and the new rows is reduced with the same
-    latest-filing rule, which is idempotent, so merging rows already seen
-    changes nothing and an older filing never replaces a newer one. The
-    result is written to a new version folder and then becomes current.
+    latest-filing rule, so an older filing never replaces a newer one. Batches
+    already merged are listed beside the table by a hash of their rows; merging
+    one again changes nothing, the number of versions included.
     """
+    rows = F.xxhash64(*[F.col(c) for c in new_rows.columns]).cast("decimal(38,0)")
+    batch = "{}-{}".format(*new_rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(rows), F.lit(0))).first())
+    ledger = current_path.rstrip("/") + "_batches"
+    if _exists(spark, ledger) and _exists(spark, current_path) and not spark.read.parquet(ledger).where(F.col("batch") == batch).isEmpty():
+        return
     if _exists(spark, current_path):
         current = spark.read.parquet(current_path).withColumnsRenamed(
             {"cid": "contributor_cid", "rid": "recipient_rid"})
@@ -120,6 +125,7 @@ def merge_latest_filings(spark: SparkSession, new_rows, current_path: str) -> No
         write_parquet(spark.read.parquet(staged), current_path)
     else:
         write_parquet(recipients.latest_filing(new_rows), current_path)
+    spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(ledger)
 
 
 def build_all(spark: SparkSession, input_dir: str, output_dir: str) -> dict:

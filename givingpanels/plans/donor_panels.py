@@ -20,7 +20,7 @@ from givingpanels.functions.columns import normalize_zip
 from givingpanels.operators import geo, matrix, panels
 from givingpanels.operators.joins import join_dimension
 from givingpanels.sources.tables import (CONTRIBUTOR_ALIASES, RECIPIENT_ALIASES, read_table,
-                                         resolve_columns)
+                                         read_aliased)
 
 
 @dataclass
@@ -32,13 +32,11 @@ class MatrixInputs:
 
 
 def load_contributors(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = read_table(spark, base_dir, "contributors")
-    return matrix.classify_contributors(resolve_columns(raw, CONTRIBUTOR_ALIASES))
+    return matrix.classify_contributors(read_aliased(spark, base_dir, "contributors", CONTRIBUTOR_ALIASES))
 
 
 def load_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = read_table(spark, base_dir, "recipient_cycles")
-    return matrix.recode_recipients(resolve_columns(raw, RECIPIENT_ALIASES))
+    return matrix.recode_recipients(read_aliased(spark, base_dir, "recipient_cycles", RECIPIENT_ALIASES))
 
 
 def load_matrix_inputs(spark: SparkSession, base_dir: str) -> MatrixInputs:

@@ -39,16 +39,16 @@ def version_order():
 def latest_filing(gifts: DataFrame) -> DataFrame:
     """One row per transaction id: its latest filing, with the number of versions.
 
-    A plain aggregate (max_by over the version order) rather than a sort, so
-    partial aggregation collapses repeats before the shuffle; applying it to
-    its own output plus already-seen rows changes nothing.
+    The greatest struct of all columns, those that decide first, so a row is
+    shuffled once and partial aggregation collapses repeats before that.
     """
-    payload = F.struct(*[F.col(c) for c in GIFT_COLUMNS if c != "transaction_id"])
+    first = ("filed_at", "amount")
+    row = F.struct(*first, *[c for c in GIFT_COLUMNS if c not in ("transaction_id", *first)])
     versions = F.count(F.lit(1))
     if "n_versions" in gifts.columns:
         versions = F.sum("n_versions")
     g = gifts.groupBy("transaction_id").agg(
-        F.max_by(payload, version_order()).alias("g"), versions.alias("n_versions"))
+        F.max(row).alias("g"), versions.alias("n_versions"))
     out = g.select("transaction_id", "g.*", F.col("n_versions").cast("long").alias("n_versions"))
     return out.withColumnsRenamed({"contributor_cid": "cid", "recipient_rid": "rid"}).select(
         *LATEST_COLUMNS)
@@ -191,7 +191,8 @@ def reason_expression():
             .when(c("contributor_cid").isNull(), "donor_missing")
             .when(c("date").isNull(), "date_missing")
             .when(~c("date").between(start, end), "date_outside_cycle")
-            .when(c("filed_at") < c("date").cast("timestamp"), "filed_before_gift"))
+            # Dates begin at midnight UTC, whatever the session's time zone.
+            .when(F.unix_micros(c("filed_at")) < F.unix_date(c("date")) * F.lit(86_400_000_000), "filed_before_gift"))
 
 
 def validate_gifts(gifts: DataFrame) -> DataFrame:

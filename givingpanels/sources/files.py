@@ -13,13 +13,11 @@ from givingpanels.functions.columns import strip_ws
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Replace a Parquet output.
 
-    With partition columns, only the partitions present in ``df`` are
-    replaced (dynamic overwrite), so re-running an interrupted write rewrites
-    the partitions it touches and never duplicates rows.
+    All partitions of an earlier output go, also those that ``df`` no longer has.
     """
     w = df.write.mode("overwrite")
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        w = w.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     w.parquet(path)
 
 

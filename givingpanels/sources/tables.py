@@ -141,3 +141,15 @@ CONTRIBUTOR_ALIASES = {
     "occupation": ["most_recent_contributor_occupation", "most_recent_occupation", "occupation"],
     "contributor_cfscore": ["contributor_cfscore"],
 }
+
+
+def read_aliased(spark: SparkSession, base_dir: str, name: str, aliases: dict[str, list[str]]) -> DataFrame:
+    """Scan a table whose columns may go by other names; types as declared, NaN scores NULL."""
+    types = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    found = resolve_columns(spark.read.parquet(table_path(base_dir, name)), aliases)
+    out = {}
+    for target in found.columns:
+        declared = next(a for a in aliases[target] if a in types)
+        typed = F.col(target).cast(types[declared])
+        out[target] = nan_to_null(typed) if declared in NAN_AS_NULL.get(name, ()) else typed
+    return found.select(*[c.alias(t) for t, c in out.items()])

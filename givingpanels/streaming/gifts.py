@@ -159,9 +159,8 @@ def weekly_physician_dollars(spark: SparkSession, target: str, roster: DataFrame
 
 
 def _late_columns() -> dict[str, Column]:
-    midnight = F.col("date").cast("timestamp")
     # Microseconds, so a filing a fraction of a second past the bound is late.
-    delay_us = F.unix_micros("filed_at") - F.unix_micros(midnight)
+    delay_us = F.unix_micros("filed_at") - F.unix_date("date") * F.lit(86400 * 1_000_000)
     day_us = 86400 * 1_000_000
     return {
         "late": F.coalesce(F.col("date").isNotNull() & (delay_us > 365 * day_us),
