@@ -43,51 +43,21 @@ class Fit:
         return np.array([student_t_two_sided(t, self.n_clusters - 1) for t in self.t])
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1) / (a + b + 2):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1 - x) / b
-
-
 def student_t_two_sided(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
+    """Two-sided p-value of Student's t with ``df`` degrees of freedom.
+
+    With t = sqrt(df) / tan(a), the tail is the integral of sin(x)**(df - 1)
+    from 0 to a, by Gauss-Legendre quadrature over the part that counts.
+    """
     if df <= 0 or t is None or not math.isfinite(t):
         return float("nan") if (t is None or math.isnan(t)) else 0.0
-    return regularized_beta(df / (df + t * t), df / 2.0, 0.5)
+    a = math.atan2(math.sqrt(df), abs(t))
+    # Further from a than this, the integrand is below exp(-40) of its value at a.
+    width = min(a, 9 / math.sqrt(max(df - 1, 1e-9)), 40 * math.tan(a) / max(df - 1, 1e-9))
+    nodes, weights = np.polynomial.legendre.leggauss(100)
+    x = a - width * (1 - nodes) / 2
+    scale = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - math.log(math.pi) / 2
+    return min(1.0, float(width * np.sum(weights * np.exp(scale + (df - 1) * np.log(np.sin(x))))))
 
 
 # Within-unit squares below this share of a column's own are rounding noise: the unit effect absorbs it.

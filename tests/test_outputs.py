@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from givingpanels.functions.columns import clean_county_code
 from givingpanels.operators.describe import quantile_summary
-from givingpanels.operators.regression import fit
+from givingpanels.operators.regression import fit, student_t_two_sided
 from givingpanels.plans.build import merge_latest_filings
 from givingpanels.plans.donor_panels import load_recipients
 from givingpanels.sources.files import write_parquet
@@ -59,3 +60,10 @@ def test_regressor_that_the_unit_effect_absorbs_is_dropped(spark):
         rows = [(u, t, 0.1 * u + 0.3, float((u * t) % 5), float(t * t + u)) for u in range(8) for t in range(size)]
         df = spark.createDataFrame(rows, "u int, t int, fixed double, x double, y double")
         assert "fixed" in fit(df, "y", ["fixed", "x"], "u", unit="u").dropped
+
+
+def test_p_values_of_student_t():
+    """One and two degrees of freedom have closed forms; the third value is the tabled 5 % point."""
+    assert student_t_two_sided(1.0, 1) == pytest.approx(0.5, rel=1e-12)
+    assert student_t_two_sided(-3.0, 2) == pytest.approx(1 - 3 / 11**0.5, rel=1e-12)
+    assert student_t_two_sided(2.2281388519649385, 10) == pytest.approx(0.05, rel=1e-10)
