@@ -2,18 +2,22 @@
 
 Reciprocal averaging (the first axis of correspondence analysis): a donor's
 score is the dollar-weighted mean of its recipients' scores, a recipient's
-score the dollar-weighted mean of its donors' scores, and recipient scores
-are re-standardized each round (dollar-weighted mean 0, SD 1), which removes
-the trivial constant solution. Each round is two grouped aggregates over the
-edge table; lineage is cut every round with a reliable checkpoint so plans
-stay small across iterations. Recipient columns are a bounded dimension and
-join by broadcast when small, which also absorbs the hot national-committee
-column. The sign is only an orientation: it is chosen so that Republican
-recipient columns score higher on average.
+score that of its donors' scores. The scores sought are those that a round of
+averaging only shrinks, and shrinks least, besides the constant. Repeated
+averaging alone finds them slowly where many axes are about as strong, so each
+round's scores are kept, made independent of the earlier ones, and combined at
+the end (the Lanczos method). A round is two grouped aggregates over the edge
+table; only inner products of score columns reach the driver. The sign is only
+an orientation: it is chosen so that Republican recipient columns score higher
+on average.
+
+Rounds end when the scores have settled. The column ``settled`` is false if
+they had not after the last round allowed.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,30 +25,57 @@ from givingpanels.operators.joins import join_dimension
 from givingpanels.session import cut_lineage
 
 
-def _standardize(scores: DataFrame, value: str, weight: str) -> DataFrame:
-    m = scores.agg((F.sum(F.col(value) * F.col(weight)) / F.sum(weight)).alias("m")).first()["m"]
-    v = scores.agg((F.sum(F.col(weight) * (F.col(value) - F.lit(m)) ** 2) / F.sum(weight)
-                    ).alias("v")).first()["v"]
-    sd = (v or 0.0) ** 0.5 or 1.0
-    return scores.withColumn(value, (F.col(value) - F.lit(m)) / F.lit(sd))
+def _independent(scores: DataFrame, earlier: list[str]) -> tuple[DataFrame, np.ndarray, float]:
+    """``score`` less its mean and its parts along ``earlier``, those parts, and the SD of what is left.
+
+    All weighted by dollars. The second pass removes what rounding left.
+    """
+    w, x = F.col("dollars"), F.col("score")
+    along = np.zeros(len(earlier))
+    for _ in range(2):
+        total, *sums = (v or 0.0 for v in scores.agg(
+            F.sum(w), F.sum(w * x), F.sum(w * x * x), *[F.sum(w * x * F.col(c)) for c in earlier]).first())
+        mean, square, *parts = np.array(sums) / (total or 1.0)
+        left = x - F.lit(float(mean))
+        for c, part in zip(earlier, parts):
+            left = left - F.col(c) * F.lit(float(part))
+        scores = scores.withColumn("score", left)
+        along += parts
+        sd = max(square - mean**2 - np.square(parts).sum(), 0.0) ** 0.5
+    return scores, along, float(sd)
 
 
-def reciprocal_scaling(cells: DataFrame, recipients: DataFrame, iterations: int = 12) -> DataFrame:
+def reciprocal_scaling(cells: DataFrame, recipients: DataFrame, tolerance: float = 0.01,
+                       most_rounds: int = 60) -> DataFrame:
+    """Scores of recipients and donors; ``tolerance`` bounds their remaining error in SDs."""
     edges = cells.filter(F.col("amount") > 0).select("matrix_row", "matrix_col", "amount")
     edges = cut_lineage(edges)
     cols = edges.groupBy("matrix_col").agg(F.sum("amount").alias("dollars"),
                                            F.count(F.lit(1)).alias("n_cells"))
     # Deterministic pseudo-random start in [-1, 1].
     start = (F.abs(F.xxhash64("matrix_col")) % 2001).cast("double") / 1000.0 - 1.0
-    rec = _standardize(cols.withColumn("score", start), "score", "dollars")
-    rec = cut_lineage(rec)
-    for _ in range(iterations):
-        donor = join_dimension(edges, rec.select("matrix_col", "score"), "matrix_col").groupBy(
-            "matrix_row").agg((F.sum(F.col("amount") * F.col("score")) / F.sum("amount")
+    rec, _, sd = _independent(cut_lineage(cols.withColumn("score", start)), [])
+    axes, averaged, weights, settled = [], np.zeros((most_rounds, most_rounds)), np.zeros(0), sd < 1e-9
+    while not settled and len(axes) < most_rounds:
+        axes.append(f"axis{len(axes)}")
+        n = len(axes)
+        rec = rec.withColumn(axes[-1], F.col("score") / F.lit(sd)).drop("score")
+        donor = join_dimension(edges, rec.select("matrix_col", axes[-1]), "matrix_col").groupBy(
+            "matrix_row").agg((F.sum(F.col("amount") * F.col(axes[-1])) / F.sum("amount")
                                ).alias("dscore"))
         back = edges.join(donor, "matrix_row").groupBy("matrix_col").agg(
             (F.sum(F.col("amount") * F.col("dscore")) / F.sum("amount")).alias("score"))
-        rec = cut_lineage(_standardize(back.join(cols, "matrix_col"), "score", "dollars"))
+        rec, along, sd = _independent(cut_lineage(back.join(rec, "matrix_col")), axes)
+        averaged[:n, n - 1] = averaged[n - 1, :n] = along
+        strength, mixes = np.linalg.eigh(averaged[:n, :n])
+        weights = mixes[:, -1]
+        # What averaging adds outside these axes, over the distance to the next strongest axis.
+        gap = strength[-1] - strength[-2] if n > 1 else 0.0
+        settled = sd < 1e-9 or sd * abs(weights[-1]) < tolerance * gap
+    score = F.lit(0.0)
+    for axis, weight in zip(axes, weights):
+        score = score + F.col(axis) * F.lit(float(weight))
+    rec = cut_lineage(rec.select("matrix_col", score.alias("score"), "dollars", "n_cells"))
     donor = join_dimension(edges, rec.select("matrix_col", "score"), "matrix_col").groupBy(
         "matrix_row").agg((F.sum(F.col("amount") * F.col("score")) / F.sum("amount")).alias("score"),
                           F.sum("amount").alias("dollars"), F.count(F.lit(1)).alias("n_cells"))
@@ -58,4 +89,4 @@ def reciprocal_scaling(cells: DataFrame, recipients: DataFrame, iterations: int
                          (F.col("score") * sign).alias("score"), "dollars", "n_cells")
     out_don = donor.select(F.lit("donor").alias("entity"), F.col("matrix_row").alias("matrix_index"),
                            (F.col("score") * sign).alias("score"), "dollars", "n_cells")
-    return out_rec.unionByName(out_don)
+    return out_rec.unionByName(out_don).withColumn("settled", F.lit(bool(settled)))

@@ -16,8 +16,9 @@ Design:
   of deltas, so an amendment that lowers or removes a gift lowers or removes
   its contribution, whatever the arrival order.
 * Late-filing counts are a plain streaming aggregate in complete mode.
-* Daily windows by gift date use a watermark: days close once the newest
-  gift date seen passes them by the lateness bound; later filings are dropped.
+* Daily totals count filings made within a lateness bound of the gift date.
+  That is decided by each filing's own dates, so it does not depend on
+  batches; the watermark on the gift date only closes days and frees state.
 """
 
 from __future__ import annotations
@@ -199,14 +200,27 @@ def late_filings(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_daily_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       lateness: str = "30 days", max_files_per_trigger: int | None = None):
-    """Daily positive dollars per recipient by gift date, closed after ``lateness``."""
-    s = read_gift_stream(spark, source, max_files_per_trigger).filter(
-        (F.col("amount") > 0) & F.col("recipient_rid").isNotNull() & F.col("date").isNotNull())
-    s = s.withColumn("gift_time", F.col("date").cast("timestamp")).withWatermark("gift_time", lateness)
-    agg = s.groupBy(F.window("gift_time", "1 day"), F.col("recipient_rid").alias("rid")).agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n_gifts"))
-    out = agg.select(F.col("window.start").cast("date").alias("day"), "rid", "amount", "n_gifts")
+                       lateness_days: int = 30, max_files_per_trigger: int | None = None):
+    """Daily positive dollars per recipient by gift date, closed after ``lateness_days``.
+
+    Filings made before the gift date or more than ``lateness_days`` after its
+    midnight (UTC) never count. Of a transaction's other filings the latest
+    counts, under its gift date; an amendment that moves a gift to another date
+    counts there as well. If filings arrive in the order they were made, no
+    timely one finds its day closed: no gift date seen is later than its filing.
+    """
+    gift_time = F.timestamp_seconds(F.unix_date("date") * F.lit(86400))
+    s = read_gift_stream(spark, source, max_files_per_trigger).withColumn("gift_time", gift_time)
+    delay_us = F.unix_micros("filed_at") - F.unix_micros("gift_time")
+    timely = s.filter((delay_us >= 0) & (delay_us <= lateness_days * 86400 * 1_000_000))
+    latest = timely.withWatermark("gift_time", f"{lateness_days} days").groupBy(
+        F.window("gift_time", "1 day"), "transaction_id").agg(
+        F.max_by(F.struct("recipient_rid", "amount"), version_order()).alias("g"))
+    agg = latest.filter((F.col("g.amount") > 0) & F.col("g.recipient_rid").isNotNull()).groupBy(
+        F.window("window", "1 day"), F.col("g.recipient_rid").alias("rid")).agg(
+        F.sum("g.amount").alias("amount"), F.count(F.lit(1)).alias("n_gifts"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86400).cast("int"))
+    out = agg.select(day.alias("day"), "rid", "amount", "n_gifts")
     return (out.writeStream.outputMode("append").foreachBatch(BatchFolderSink(target))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -89,3 +90,31 @@ def test_sink_replay_is_idempotent(spark):
     sink(amended, 1)
     sink(amended, 1)
     assert stream.recipient_totals(spark, root).count() == 0
+
+
+def test_daily_totals_ignore_batches_late_filings_and_future_dates(spark):
+    """The gifts are made up."""
+    def gift(tid, day, filed, amount, rid="r1"):
+        return {"transaction_id": tid, "date": date.fromisoformat(day), "filed_at": datetime.fromisoformat(filed),
+                "amount": amount, "recipient_rid": rid}
+
+    filings = [
+        gift("a", "2008-01-01", "2008-01-05T00:00:00", 10.0),
+        gift("b", "2008-01-01", "2008-01-06T00:00:00", 5.0),
+        gift("future", "2030-01-01", "2008-01-07T00:00:00", 99.0),
+        gift("a", "2008-01-01", "2008-01-20T00:00:00", 7.0),  # an amendment
+        gift("c", "2008-01-02", "2008-01-21T00:00:00", 4.0, "r2"),
+        gift("c", "2008-01-02", "2008-01-22T00:00:00", -4.0, "r2"),  # withdrawn
+        gift("d", "2008-01-01", "2008-01-30T00:00:00", 1.0),
+        gift("late", "2008-01-01", "2008-02-15T00:00:00", 50.0),
+        gift("e", "2008-03-15", "2008-03-15T12:00:00", 2.0),
+    ]
+    root = tempfile.mkdtemp(prefix="daily-")
+    for row in filings:
+        rows = spark.createDataFrame([tuple(row.get(f.name) for f in stream.GIFT_SCHEMA)], stream.GIFT_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{root}/in")
+    for files in (None, 1):
+        stream.start_daily_totals(spark, f"{root}/in", f"{root}/out{files}", f"{root}/c{files}",
+                                  max_files_per_trigger=files).awaitTermination()
+        got = [tuple(r) for r in stream.daily_totals(spark, f"{root}/out{files}").collect()]
+        assert got == [(date(2008, 1, 1), "r1", 13.0, 3)]

@@ -13,6 +13,7 @@ from givingpanels.functions.columns import (classify_occupation, format_fixed, n
 from givingpanels.operators import describe, geo, matrix, regression
 from givingpanels.plans import donor_panels as dp
 from givingpanels.plans import exposure, recipients, survey
+from givingpanels.plans.ideology import reciprocal_scaling
 from givingpanels.sources import estimate_files
 
 
@@ -318,3 +319,17 @@ def test_event_study_matches_dense_dummy_regression(spark, sf001):
             assert math.isclose(ours[k].se, math.sqrt(v[i, i]), rel_tol=1e-5, abs_tol=1e-9), (outcome, k)
         checked += 1
     assert checked > 0
+
+
+def test_ideology_scaling_separates_two_camps(spark):
+    """Made-up donors who give mostly within their camp, and a little across."""
+    cells = [(d, r, 90.0 + (d * r) % 7 if d % 2 == r % 2 else 3.0) for d in range(20) for r in range(8) if (d + 3 * r) % 5]
+    cells = spark.createDataFrame(cells, "matrix_row long, matrix_col long, amount double")
+    parties = spark.createDataFrame([(r, "republican" if r % 2 else "democrat") for r in range(8)],
+                                    "matrix_col long, recipient_party string")
+    out = reciprocal_scaling(cells, parties).collect()
+    assert len(out) == 28 and all(r.settled for r in out)
+    assert all((r.score > 0) == (r.matrix_index % 2 == 1) for r in out)
+    longer = {(r.entity, r.matrix_index): r.score for r in reciprocal_scaling(cells, parties, tolerance=1e-6).collect()}
+    assert all(abs(longer[r.entity, r.matrix_index] - r.score) < 0.05 for r in out)
+    assert not any(r.settled for r in reciprocal_scaling(cells, parties, most_rounds=1).collect())
