@@ -33,6 +33,9 @@ ZERO_LED_ZIP_STATES = ["CT", "MA", "ME", "NH", "NJ", "PR", "RI", "VT"]
 # facilities, other health services).
 HEALTHCARE_INDUSTRY_1990 = [812, 820, 821, 822, 830, 831, 832, 840]
 
+# Occupation codes of practising physicians, by their first digits.
+PHYSICIAN_SOC = ["29106", "29121", "29122", "29124"]
+
 # Ideology tail threshold: |score| > KAPPA is a tail.
 KAPPA = 0.75
 # Smallest county cell kept in the polarization panel.

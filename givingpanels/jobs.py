@@ -16,7 +16,7 @@ from givingpanels.operators import describe, geo, matrix, sketches
 from givingpanels.plans import donor_panels as dp
 from givingpanels.plans import estimates, exposure, recipients, survey
 from givingpanels.plans.ideology import reciprocal_scaling
-from givingpanels.sources.estimate_files import file_inventory
+from givingpanels.sources.estimate_files import file_inventory, read_estimate_files
 from givingpanels.sources.tables import read_table
 
 # --- contribution matrix -------------------------------------------------
@@ -88,6 +88,12 @@ def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return exposure.latest_version(exposure.strata_from_lines(_lines(spark, base_dir)))
 
 
+def exposure_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage per year of the exposure panel built from a folder of yearly files."""
+    lines = read_estimate_files(spark, folder)
+    return exposure.yearly_coverage(lines, exposure.exposure_from_lines(lines))
+
+
 def sahie_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Header position, preamble, data and trailing line counts per yearly file."""
     return file_inventory(_lines(spark, base_dir))
@@ -397,6 +403,11 @@ def recipient_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFra
     return recipients.attribute_conflicts(_gifts(spark, base_dir))
 
 
+def recipient_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One settled record per recipient id."""
+    return recipients.directory(gift_latest_filing(spark, base_dir))
+
+
 def recipient_totals_by_grain(spark: SparkSession, base_dir: str, cycle: int = 2008) -> DataFrame:
     """Positive dollars per recipient at three grains."""
     return recipients.totals_by_grain(gift_latest_filing(spark, base_dir), cycle)
@@ -508,3 +519,8 @@ def gift_stream_windowed_totals_watermark(spark: SparkSession, base_dir: str) ->
                                   f"{root}/checkpoint")
     q.awaitTermination()
     return stream.daily_totals(spark, f"{root}/out")
+
+
+def physician_participation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many surveyed physicians give, and how much for each, by state and cycle."""
+    return survey.physician_participation(read_table(spark, base_dir, "acs_persons"), donor_county_allocation(spark, base_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ def clean_crosswalk(raw: DataFrame) -> DataFrame:
                     state_of("county_fips").alias("state_fips"), "county_assignment_weight"))
 
 
-def allocate_to_counties(donor_cycle: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def allocate_to_counties(donor_cycle: DataFrame, crosswalk: DataFrame,
+                         keep: Sequence[str] = ()) -> DataFrame:
     """Split each donor-cycle across the counties of its ZIP.
 
     Dollar columns are multiplied by the county weight; scores are copied
@@ -40,6 +43,7 @@ def allocate_to_counties(donor_cycle: DataFrame, crosswalk: DataFrame) -> DataFr
     crosswalk, so the join output is already unique per donor, county and
     cycle and needs no further aggregation (and no shuffle). The crosswalk is
     bounded by the number of five-digit ZIP codes and is broadcast.
+    Columns named in ``keep`` are carried along.
     """
     with_zip = donor_cycle.withColumn(
         "zip5", normalize_zip("contributor_zipcode", "contributor_state")
@@ -52,5 +56,5 @@ def allocate_to_counties(donor_cycle: DataFrame, crosswalk: DataFrame) -> DataFr
         "cf_ideology", "contributor_cfscore",
         *[(F.col(c) * w).alias(c) for c in ("dem_amount", "rep_amount", "all_amount")],
         (F.col("two_party_total") * w).alias("total_amount"),
-        *[(F.col(c) * w).alias(c) for c in ("scored_amount", "cf_weighted_amount")],
+        *[(F.col(c) * w).alias(c) for c in ("scored_amount", "cf_weighted_amount")], *keep,
     )

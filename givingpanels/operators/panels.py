@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from givingpanels.functions import presets
@@ -14,14 +14,18 @@ def cohort_label(cutoff: int) -> str:
     return f"incumbents_<=_{cutoff}"
 
 
-def incumbent_ids(donor_cycle: DataFrame, cutoff: int) -> DataFrame:
-    """Distinct donors with a valid gift in some cycle at or before ``cutoff``."""
-    return donor_cycle.filter(F.col("cycle") <= cutoff).select("cid").distinct()
+def with_first_cycle(donor_cycle: DataFrame) -> DataFrame:
+    """Donor-cycles with the donor's first cycle; rows without a donor id are dropped.
+
+    A window over the rollup, so the matrix behind it is read once.
+    """
+    first = F.min("cycle").over(Window.partitionBy("cid"))
+    return donor_cycle.filter(F.col("cid").isNotNull()).withColumn("first_cycle", first)
 
 
-def keep_cohort(df: DataFrame, donor_cycle: DataFrame, cutoff: int) -> DataFrame:
-    """Every row of donors in the cohort (later cycles included), as a semi join."""
-    return df.join(incumbent_ids(donor_cycle, cutoff), "cid", "left_semi")
+def keep_cohort(donor_cycle: DataFrame, cutoff: int) -> DataFrame:
+    """Every donor-cycle (later ones included) of donors who gave at or before ``cutoff``."""
+    return with_first_cycle(donor_cycle).filter(F.col("first_cycle") <= cutoff)
 
 
 def tail_flags(score: Column | str, kappa: float = presets.KAPPA) -> tuple[Column, Column]:

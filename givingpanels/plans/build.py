@@ -16,6 +16,7 @@ from givingpanels.functions import presets
 from givingpanels.operators import describe, matrix
 from givingpanels.plans import donor_panels as dp
 from givingpanels.plans import estimates, exposure, recipients, survey
+from givingpanels.sources.estimate_files import read_estimate_files
 from givingpanels.sources.files import write_csv, write_parquet
 from givingpanels.session import scratch_path
 from givingpanels.sources.tables import read_table
@@ -43,8 +44,7 @@ def build_donor_panels(spark: SparkSession, input_dir: str, output_dir: str) ->
     write_parquet(dp.incumbent_donor_panel(inp, donor_cycle=dc), panel_path, partition_by=["cycle"])
     panel = spark.read.parquet(panel_path)
     report["donor_panel"] = _counts(panel, donors="cid")
-    lines = read_table(spark, input_dir, "sahie_lines")
-    base = exposure.baseline_exposure(exposure.exposure_from_lines(lines))
+    base = exposure.baseline_exposure(exposure.exposure_from_lines(_estimate_lines(spark, input_dir)))
     county_path = os.path.join(output_dir, "county_panel")
     write_parquet(dp.county_polarization(panel, base), county_path)
     county = spark.read.parquet(county_path)
@@ -60,9 +60,15 @@ def build_donor_panels(spark: SparkSession, input_dir: str, output_dir: str) ->
     return report
 
 
+def _estimate_lines(spark: SparkSession, input_dir: str):
+    """Lines of the yearly files in the folder ``sahie_files``, or else of the table ``sahie_lines``."""
+    folder = os.path.join(input_dir, "sahie_files")
+    return read_estimate_files(spark, folder) if _exists(spark, folder) else read_table(spark, input_dir, "sahie_lines")
+
+
 def build_exposure_panel(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
-    """County x year exposure panel from the raw estimate lines, as a sorted headed CSV."""
-    panel = exposure.exposure_from_lines(read_table(spark, input_dir, "sahie_lines"))
+    """County x year exposure panel from the yearly estimate files, as a sorted headed CSV."""
+    panel = exposure.exposure_from_lines(_estimate_lines(spark, input_dir))
     path = os.path.join(output_dir, "county_year_sahie_exposure")
     write_csv(panel, path, sort_by=["county_fips", "year"])
     return _counts(spark.read.option("header", True).csv(path), counties="county_fips", years="year")
@@ -98,7 +104,9 @@ def build_gift_tables(spark: SparkSession, input_dir: str, output_dir: str) -> d
     counts = {r["reason"]: r["count"]
               for r in spark.read.parquet(quarantine_path).groupBy("reason").count().collect()}
     counts["valid"] = spark.read.parquet(os.path.join(output_dir, "gifts_valid")).count()
-    merge_latest_filings(spark, gifts, os.path.join(output_dir, "current_gifts"))
+    current = os.path.join(output_dir, "current_gifts")
+    merge_latest_filings(spark, gifts, current)
+    write_parquet(recipients.directory(spark.read.parquet(current)), os.path.join(output_dir, "recipient_directory"))
     return counts
 
 

@@ -3,7 +3,7 @@
 Flow: contributor metadata is classified once; the matrix edge table is cut
 to physician rows and valid cycles; gifts are rolled up per donor and cycle
 before the ZIP fan-out; donor-cycles are allocated to counties; incumbent
-cohorts are semi joins; cells are summarized with one grouped aggregate.
+cohorts follow from each donor's first cycle; cells are summarized with one grouped aggregate.
 Shuffles fall at the donor join (or none when recipients broadcast), the
 donor rollup and the cell aggregate.
 """
@@ -99,8 +99,8 @@ def incumbent_donor_panel(inp: MatrixInputs, cutoff: int = 2008,
                           donor_cycle: DataFrame | None = None) -> DataFrame:
     """Incumbent donor x county x cycle rows with known tilt."""
     dc = donor_cycle if donor_cycle is not None else donor_cycles(inp)
-    alloc = allocation(inp, dc).filter(F.col("tilt").isNotNull())
-    return panels.keep_cohort(alloc, dc, cutoff).select(*PANEL_COLUMNS)
+    members = panels.keep_cohort(dc, cutoff).filter(F.col("tilt").isNotNull())
+    return allocation(inp, members).select(*PANEL_COLUMNS)
 
 
 COUNTY_COLUMNS = ["county_fips", "state_fips", "cycle", "n_donors", "pre_uninsured_rate",
@@ -142,9 +142,10 @@ def cohort_trends(inp: MatrixInputs, cutoffs=presets.INCUMBENT_CUTOFFS,
     one pass instead of one plan per cohort.
     """
     dc = donor_cycle if donor_cycle is not None else donor_cycles(inp)
-    alloc = allocation(inp, dc).filter(F.col("cf_ideology").isNotNull())
-    cohorts = incumbent_cohorts(dc, cutoffs).select("cohort", "cid")
-    tagged = alloc.join(cohorts, "cid", "inner")
+    members = panels.keep_cohort(dc, max(cutoffs)).filter(F.col("cf_ideology").isNotNull())
+    alloc = geo.allocate_to_counties(members, crosswalk(inp), keep=["first_cycle"])
+    labels = F.array(*[F.when(F.col("first_cycle") <= c, F.lit(panels.cohort_label(c))) for c in cutoffs])
+    tagged = alloc.withColumn("cohort", F.explode(F.array_compact(labels)))
     left, right = panels.tail_flags("cf_ideology", kappa)
     cells = tagged.groupBy("cohort", "county_fips", "cycle").agg(
         F.avg(left).alias("L"), F.avg(right).alias("R"),

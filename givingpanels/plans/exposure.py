@@ -144,3 +144,27 @@ def strata_from_lines(lines: DataFrame) -> DataFrame:
 
 def exposure_from_lines(lines: DataFrame) -> DataFrame:
     return exposure_panel(latest_version(strata_from_lines(lines)))
+
+
+def yearly_coverage(lines: DataFrame, panel: DataFrame) -> DataFrame:
+    """One row per file year: counties covered, counties lost since the file before, gaps and totals.
+
+    A file without any panel row has a row of zeros and NULL totals.
+    """
+    year = F.regexp_extract("file_name", r"([0-9]{4})", 1).try_cast("int")
+    # One row per file: few enough for one task and for a broadcast.
+    years = lines.select(year.alias("year")).filter("year IS NOT NULL").distinct().withColumn(
+        "next_file", F.lead("year").over(Window.orderBy("year")))
+    seen = panel.withColumn("next_seen", F.lead("year").over(Window.partitionBy("county_fips").orderBy("year"))).join(
+        F.broadcast(years), "year")
+    lost = seen.filter(F.col("next_file").isNotNull() & ~F.col("next_seen").eqNullSafe(F.col("next_file"))).groupBy(
+        F.col("next_file").alias("year")).agg(F.count(F.lit(1)).alias("n_lost"))
+    pop, uninsured = F.col("pop_18_64"), F.col("uninsured_18_64_all_income")
+    both = pop.isNotNull() & uninsured.isNotNull()
+    per_year = panel.groupBy("year").agg(
+        F.count_distinct("county_fips").alias("n_counties"),
+        F.count_if(F.col("pct_uninsured_aca_eligible").isNull()).alias("n_missing"), F.sum(pop).alias("pop_18_64"),
+        percent_of(F.sum(F.when(both, uninsured)), F.sum(F.when(both, pop))).alias("pct_uninsured"))
+    return years.join(per_year, "year", "left").join(lost, "year", "left").select(
+        "year", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_counties", "n_lost", "n_missing")],
+        "pop_18_64", "pct_uninsured")

@@ -36,19 +36,23 @@ def version_order():
     return F.struct(F.col("filed_at"), F.col("amount").isNotNull(), F.col("amount"), *rest)
 
 
+def filing_row():
+    """All columns of a filing but its id, as a struct that compares like ``version_order``."""
+    first = ("filed_at", "amount")
+    return F.struct(*first, *[c for c in GIFT_COLUMNS if c not in ("transaction_id", *first)])
+
+
 def latest_filing(gifts: DataFrame) -> DataFrame:
     """One row per transaction id: its latest filing, with the number of versions.
 
     The greatest struct of all columns, those that decide first, so a row is
     shuffled once and partial aggregation collapses repeats before that.
     """
-    first = ("filed_at", "amount")
-    row = F.struct(*first, *[c for c in GIFT_COLUMNS if c not in ("transaction_id", *first)])
     versions = F.count(F.lit(1))
     if "n_versions" in gifts.columns:
         versions = F.sum("n_versions")
     g = gifts.groupBy("transaction_id").agg(
-        F.max(row).alias("g"), versions.alias("n_versions"))
+        F.max(filing_row()).alias("g"), versions.alias("n_versions"))
     out = g.select("transaction_id", "g.*", F.col("n_versions").cast("long").alias("n_versions"))
     return out.withColumnsRenamed({"contributor_cid": "cid", "recipient_rid": "rid"}).select(
         *LATEST_COLUMNS)
@@ -170,15 +174,53 @@ def attribute_conflicts(gifts: DataFrame) -> DataFrame:
                      "seat", "candidate_cfscore")
     per = g.groupBy("recipient_rid", combo.alias("combo")).agg(
         F.count(F.lit(1)).alias("n"))
-    names = g.groupBy("recipient_rid").agg(F.count_distinct("recipient_name").alias("n_names"),
-                                          F.count_distinct("seat").alias("n_seats"))
-    agg = per.groupBy("recipient_rid").agg(F.count(F.lit(1)).alias("n_combinations"),
-                                          F.sum("n").alias("n_rows"))
-    return agg.filter(F.col("n_combinations") >= 2).join(names, "recipient_rid").select(
+    agg = per.groupBy("recipient_rid").agg(
+        F.count(F.lit(1)).alias("n_combinations"), F.sum("n").alias("n_rows"),
+        F.count_distinct("combo.recipient_name").alias("n_names"),
+        F.count_distinct("combo.seat").alias("n_seats"))
+    return agg.filter(F.col("n_combinations") >= 2).select(
         F.col("recipient_rid").alias("rid"), "n_combinations", F.col("n_rows").cast("long"),
         "n_names", "n_seats")
 
 
+SETTLED = ["recipient_name", "recipient_party_num", "recipient_type", "recipient_state", "seat",
+           "candidate_cfscore"]
+
+
+def directory(latest: DataFrame) -> DataFrame:
+    """One record per recipient id, so that joins by it never add rows.
+
+    Each attribute is settled by itself: the value on most gifts, the smallest
+    on ties, NULL if there is none. Names are compared trimmed and upper-cased;
+    an empty name and a NaN score count as missing. ``n_disputed`` is the number
+    of attributes with two or more values.
+    """
+    name, score = F.upper(strip_ws("recipient_name")), F.col("candidate_cfscore")
+    g = with_party_num(latest.filter(F.col("rid").isNotNull())).withColumns(
+        {"recipient_name": F.when(name != "", name), "candidate_cfscore": F.when(~F.isnan(score), score)})
+    # Few combinations are left per recipient before each is taken apart.
+    combos = g.groupBy("rid", *SETTLED).agg(
+        F.count(F.lit(1)).alias("n"), F.min("cycle").alias("first"), F.max("cycle").alias("last"))
+    numeric = ("recipient_party_num", "candidate_cfscore")
+    values = F.array(*[F.struct(
+        F.lit(a).alias("attribute"), (F.col(a) if a in numeric else F.lit(None)).cast("double").alias("number"),
+        (F.lit(None) if a in numeric else F.col(a)).cast("string").alias("text")) for a in SETTLED])
+    votes = combos.select("rid", "n", "first", "last", F.explode(values).alias("v")).groupBy("rid", "v").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    known = F.coalesce(F.col("v.number").cast("string"), F.col("v.text")).isNotNull()
+
+    def of(attribute: str):
+        return F.col("v.attribute") == attribute
+
+    best = [F.min(F.when(of(a) & known, F.struct(-F.col("n"), "v.number", "v.text"))).alias(a) for a in SETTLED]
+    per = votes.groupBy("rid").agg(
+        *best, F.sum(F.when(of(SETTLED[0]), F.col("n"))).alias("n_gifts"),
+        F.min("first").alias("first_cycle"), F.max("last").alias("last_cycle"),
+        *[(F.count_if(of(a) & known) > 1).cast("int").alias(f"_{a}") for a in SETTLED])
+    return per.select("rid", *[F.col(f"{a}.{'number' if a in numeric else 'text'}").alias(a) for a in SETTLED],
+                      "n_gifts", "first_cycle", "last_cycle", sum(F.col(f"_{a}") for a in SETTLED).cast("int").alias("n_disputed"))
+
+
 def reason_expression():
     """The first failing check of a gift filing, NULL when every check passes."""
     c = F.col

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from givingpanels.functions import presets
-from givingpanels.functions.columns import county_code
+from givingpanels.functions.columns import county_code, strip_ws
 
 SHARE_COLUMNS = ["uninsured_rate", "restricted_exposure_rate", "share_18_25", "share_26_55",
                  "share_56_plus", "pct_lt_hs", "pct_hs", "pct_college", "pct_black",
@@ -99,3 +102,26 @@ def moment_summary(panel: DataFrame, rows=presets.SURVEY_SUMMARY_ROWS) -> DataFr
                              F.count(v).alias("n")).alias(f"s{i}"))
     wide = panel.agg(*aggs)
     return wide.select(F.inline(F.array(*[F.col(f"s{i}") for i in range(len(rows))])))
+
+
+def physician_participation(persons: DataFrame, allocation: DataFrame) -> DataFrame:
+    """Donors and dollars per surveyed physician, by state and cycle.
+
+    Cycles are the even survey years. A state and cycle with donors only, or
+    with physicians only, has a row too; its ratios are NULL without physicians.
+    """
+    cycles = persons.filter(F.col("YEAR") % 2 == 0).select(F.col("YEAR").alias("cycle")).distinct()
+    donors = allocation.filter(F.col("state_fips").isNotNull()).groupBy("state_fips", "cycle").agg(
+        F.count_distinct("cid").alias("n_donors"), F.sum("total_amount").alias("total_amount"))
+    # One row per survey year.
+    donors = donors.join(F.broadcast(cycles), "cycle", "left_semi")
+    code = strip_ws("OCCSOC")
+    practising = reduce(or_, [code.startswith(c) for c in presets.PHYSICIAN_SOC])
+    surveyed = persons.filter(practising & (F.col("YEAR") % 2 == 0) & F.col("STATEFIP").isNotNull()).groupBy(
+        F.col("STATEFIP").alias("state_fips"), F.col("YEAR").alias("cycle")).agg(
+        F.count(F.lit(1)).alias("n_persons"), F.sum("PERWT").alias("n_physicians"))
+    counts = {"n_donors": "long", "total_amount": "double", "n_persons": "long", "n_physicians": "double"}
+    both = donors.join(surveyed, ["state_fips", "cycle"], "full_outer").select(
+        "state_fips", "cycle", *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in counts.items()])
+    return both.withColumns({"participation": F.try_divide("n_donors", "n_physicians"),
+                             "dollars_per_physician": F.try_divide("total_amount", "n_physicians")})

@@ -27,6 +27,11 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     )
 
 
+def submitted_session(app_name: str = "givingpanels") -> SparkSession:
+    """The session that spark-submit (or the Spark defaults) describe, with UTC time."""
+    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

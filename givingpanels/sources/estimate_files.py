@@ -9,7 +9,7 @@ the number of files, so it is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingpanels.functions.columns import strip_ws, try_integer, try_number
@@ -124,3 +124,15 @@ def parse_strata(lines: DataFrame) -> DataFrame:
     cols += [try_integer(n).alias(n) for n in INT_FIELDS]
     cols += [try_number(n).alias(n) for n in DOUBLE_FIELDS]
     return text.select(*cols)
+
+
+def read_estimate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, line_no, line) of every yearly file in ``folder``.
+
+    A file is read whole, since only that numbers its lines; each holds one
+    year's counties, so its size does not grow with the number of files.
+    """
+    files = spark.read.text(folder, wholetext=True)
+    lines = files.select(F.col("_metadata.file_name").alias("file_name"),
+                         F.posexplode(F.split("value", "\r?\n")).alias("at", "line"))
+    return lines.select("file_name", (F.col("at") + 1).alias("line_no"), "line")

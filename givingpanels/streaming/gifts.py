@@ -3,7 +3,7 @@
 Design:
 
 * The latest filing per transaction id is a streaming aggregation
-  (``max_by`` over the version order, plus a count), so Spark's state store
+  (the greatest row in version order, plus a count), so Spark's state store
   holds one row per transaction id, partitioned across executors and
   restored from the checkpoint after a restart.
 * Each micro-batch's changed keys are written to ``changes/batch_id=<n>``.
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingpanels.functions.columns import numeric_party
-from givingpanels.plans.recipients import GIFT_COLUMNS, version_order
+from givingpanels.plans.recipients import filing_row, version_order
 from givingpanels.sources.tables import SCHEMAS
 
 GIFT_SCHEMA = SCHEMAS["itemized_gifts"]
@@ -98,9 +98,11 @@ class LatestFilingSink:
             "n_versions")
         new.write.mode("overwrite").parquet(os.path.join(changes_dir, f"batch_id={batch_id}"))
         earlier = _read_batches(spark, changes_dir, before=batch_id)
-        plus = _contribution(spark.read.parquet(os.path.join(changes_dir, f"batch_id={batch_id}")), 1)
+        # Read back, so that the batch's stateful plan runs once.
+        written = spark.read.parquet(os.path.join(changes_dir, f"batch_id={batch_id}"))
+        plus = _contribution(written, 1)
         if earlier is not None:
-            keys = new.select("transaction_id")
+            keys = written.select("transaction_id")
             old = _latest_of_changes(earlier.join(keys, "transaction_id", "left_semi"))
             deltas = plus.unionByName(_contribution(old, -1))
         else:
@@ -113,9 +115,8 @@ def start_latest_filings(spark: SparkSession, source: str, target: str, checkpoi
                          trigger_interval: str = "10 seconds"):
     """Start the upsert stream; returns the running StreamingQuery."""
     s = read_gift_stream(spark, source, max_files_per_trigger)
-    payload = F.struct(*[F.col(c) for c in GIFT_COLUMNS if c != "transaction_id"])
     agg = s.groupBy("transaction_id").agg(
-        F.max_by(payload, version_order()).alias("g"), F.count(F.lit(1)).alias("n_versions"))
+        F.max(filing_row()).alias("g"), F.count(F.lit(1)).alias("n_versions"))
     out = agg.select("transaction_id", F.col("g.filed_at").alias("filed_at"),
                      F.col("g.amount").alias("amount"), F.col("g.contributor_cid").alias("cid"),
                      F.col("g.recipient_rid").alias("rid"), F.col("g.cycle").alias("cycle"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from givingpanels import jobs
 from givingpanels.functions.columns import clean_county_code
 from givingpanels.operators.describe import quantile_summary
 from givingpanels.operators.regression import fit, student_t_two_sided
@@ -67,3 +68,20 @@ def test_p_values_of_student_t():
     assert student_t_two_sided(1.0, 1) == pytest.approx(0.5, rel=1e-12)
     assert student_t_two_sided(-3.0, 2) == pytest.approx(1 - 3 / 11**0.5, rel=1e-12)
     assert student_t_two_sided(2.2281388519649385, 10) == pytest.approx(0.05, rel=1e-10)
+
+
+def test_yearly_files_are_read_from_disk(spark, tmp_path):
+    # Made-up estimate files: one covers two counties, the next only one of them.
+    head = "Notes, with a comma\nyear, statefips, countyfips, geocat, agecat, racecat, sexcat, iprcat, nipr, nui, nic, pctui\n"
+    (tmp_path / "sahie_2010.csv").write_text(head + "2010,1,1,50,1,0,0,0,100,20,80,20\n2010,1,3,50,1,0,0,0,300,30,270,10\n")
+    (tmp_path / "sahie_2011.csv").write_text(head + "2011,1,1,50,1,0,0,0,100,10,90,10\n\nSource: made up\n")
+    rows = {r["year"]: r for r in jobs.exposure_coverage(spark, str(tmp_path)).collect()}
+    assert [(y, rows[y]["n_counties"], rows[y]["n_lost"]) for y in sorted(rows)] == [(2010, 2, 0), (2011, 1, 1)]
+    assert (rows[2010]["pop_18_64"], rows[2010]["pct_uninsured"]) == (400.0, 12.5)
+
+
+def test_panels_read_the_matrix_once(spark, sf0001):
+    for job in (jobs.incumbent_donor_panel, jobs.cohort_trends):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        scans = [line for line in plan.splitlines() if "Relation [" in line and "amount#" in line]
+        assert len(scans) == 1

@@ -92,7 +92,7 @@ def test_donor_panels(spark, contrib, crosswalk):
     assert alloc.count() == 10
     five = {r.county_fips: r.dem_amount for r in alloc.filter("cid = 5").collect()}
     assert five == {"44007": 300.0, "25017": 100.0}
-    panel = dp.panels.keep_cohort(alloc.filter(F.col("tilt").isNotNull()), dc, 2008)
+    panel = geo.allocate_to_counties(dp.panels.keep_cohort(dc, 2008), crosswalk).filter(F.col("tilt").isNotNull())
     assert panel.count() == 7
     expo = spark.createDataFrame([("25017", 0.05)], "county_fips string, pre_uninsured_rate double")
     county = dp.county_polarization(panel.select(*dp.PANEL_COLUMNS), expo).collect()
@@ -118,15 +118,14 @@ def test_cohort_trends(spark, contrib, crosswalk):
     class Inp:
         pass
     dc = matrix.donor_rollup(contrib)
-    alloc = geo.allocate_to_counties(dc, crosswalk)
     # Reuse the plan through a stand-in for the raw inputs.
     from givingpanels.plans import donor_panels
-    orig = donor_panels.allocation
-    donor_panels.allocation = lambda inp, d=None: alloc
+    orig = donor_panels.crosswalk
+    donor_panels.crosswalk = lambda inp: crosswalk
     try:
         trends = donor_panels.cohort_trends(Inp(), donor_cycle=dc).collect()
     finally:
-        donor_panels.allocation = orig
+        donor_panels.crosswalk = orig
     assert len(trends) == 13
     got = {(r.cohort, r.cycle, r.measure): r for r in trends}
     L = got[("incumbents_<=_2008", 2008, "L")]
