@@ -16,13 +16,20 @@ from pyspark.sql import functions as F
 
 from givingpanels.llm.storage import stored, without
 
+IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
+CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])"
+SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+LOCAL_PHONE = r"(?<![\d-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])"
+# Digits of a phone number that do not begin the number after it. Of four groups and more in a row, the last four are the card.
+DIGITS = rf"(?!{IP}|{SSN}|{CARD}(?! \d{{4}}(?!\d)))\d{{2,4}}"
+
 # What is looked for, in order of precedence. Names are found by the title before them.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])",
-    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "ip": IP,
+    "phone": rf"\+\d{{1,3}}[ .-]?\(?{DIGITS}\)?(?:[ .-]?{DIGITS}){{2}}(?:[ .-]?(?!{LOCAL_PHONE}){DIGITS}){{0,2}}(?!\d)|{LOCAL_PHONE}",
+    "card": CARD,
+    "ssn": SSN,
     "man": r"\b(?:Mr|Herr|Señor|Monsieur|Г-н)\b\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
     "woman": r"\b(?:Mrs|Ms|Miss|Frau|Señora|Madame|Г-жа)\b\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
