@@ -35,7 +35,7 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # No entity without one of these characters or titles; a cheap first look at a text.
-HINT = r"[@+]|\d[ .)-]?\d{2}|Mr|Ms|Miss|Herr|Frau|Señor|Monsieur|Madame|Г-"
+HINT = r"[@+]|\d[ .)-]?\d{2}|\d\.\d{1,3}\.|Mr|Ms|Miss|Herr|Frau|Señor|Monsieur|Madame|Г-"
 
 # Given names by gender and script.
 GIVEN = {
