@@ -1,10 +1,12 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
-The mix is cut into blocks of equally many words. Blocks go to the sources with
-the highest quotients target / (2n + 1), n being the blocks that a source has
-already; dealt out in that order they give each output shard whole quotas. Each
-source's documents are put in a seeded random order, and its quota is taken
-from the front; a source that must give more than it has starts over.
+The mix is cut into blocks of equally many words, small enough that the smallest
+source gets many. A source's number of blocks is its target over the words of a
+block, rounded: Sainte-Lague's seats with that common divisor. Blocks are dealt to
+the output shards turn by turn, source after source, so each shard gets its part of
+every source; where a turn starts is random, or texts of equal length could all
+begin in blocks of one shard. Each source's documents are put in a seeded random order, and its
+quota is taken from the front; a source that must give more than it has starts over.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from givingpanels.llm.numbering import running_total
 from givingpanels.llm.storage import stored, without
 
-BLOCKS = 16_000
+BLOCKS = 16_000  # at least, unless a block would be less than a word
+BLOCKS_PER_SOURCE = 100  # at least: rounding moves no source by more than half a hundredth
 ADDED = ("source_size", "target", "taken", "mix_shard")
 
 
@@ -50,17 +53,16 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return table.select("_source", "source_size", F.least("_most", F.coalesce(F.col("_level") * F.col("_weight"), "_most")).alias("target"))
 
 
-def block_seats(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
-    """One row per block of the mix: its source, its number there from 0, its words and its shard."""
+def source_quotas(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
+    """``targets`` with the words of a block, the words that a source gives, and the blocks of earlier sources."""
+    # One row per source passes through these windows.
     everything = Window.partitionBy(F.lit(0))
-    table = targets.withColumn("_words", F.sum("target").over(everything) / blocks).where("_words > 0")
-    # Rounding to the nearest quota is never off by more than the number of sources.
-    own = F.ceil(F.col("target") / F.col("_words")).cast("int")
-    seats = table.select("_source", "target", "_words", F.explode(F.sequence(F.lit(0), own)).alias("block"))
-    quotient = F.col("target") / (2 * F.col("block") + 1)
-    ranked = seats.withColumn("_rank", F.row_number().over(everything.orderBy(quotient.desc(), "_source", "block")))
-    return ranked.where(F.col("_rank") <= blocks).select(
-        "_source", "block", "_words", ((F.col("_rank") - 1) % shards).cast("int").alias("mix_shard"))
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
+    words = F.greatest(F.lit(1.0), F.least(F.sum("target").over(everything) / blocks, smallest / BLOCKS_PER_SOURCE))
+    table = targets.withColumn("_words", words).withColumn("_seats", F.round(F.col("target") / F.col("_words")).cast("long"))
+    earlier = everything.orderBy("_source").rowsBetween(Window.unboundedPreceding, -1)
+    return table.withColumn("_quota", F.round(F.col("_seats") * F.col("_words")).cast("long")).withColumn(
+        "_blocks_ahead", F.coalesce(F.sum("_seats").over(earlier), F.lit(0))).drop("_seats")
 
 
 def mix_sources(docs: DataFrame, *, size: str = "size", source: str = "source", row_id: str = "doc_id",
@@ -80,15 +82,15 @@ def mix_sources(docs: DataFrame, *, size: str = "size", source: str = "source",
     docs = without(docs, *ADDED)
     own = F.concat(F.when(F.col(source).isNull(), "1").otherwise("0"), F.coalesce(F.col(source), F.lit("")))
     rows = docs.withColumn("_source", own)
-    targets = stored(source_targets(rows.groupBy("_source").agg(F.sum(size).alias("source_size")), weights, share, most), "targets")
-    seats = stored(block_seats(targets, blocks, shards), "seats")
-    quotas = seats.groupBy("_source").agg((F.count("*") * F.first("_words")).cast("long").alias("_quota"), F.first("_words").alias("_words"))
+    targets = source_targets(rows.groupBy("_source").agg(F.sum(size).alias("source_size")), weights, share, most)
+    quotas = stored(source_quotas(targets, blocks, shards), "quotas")
     placed = running_total(rows, ["_source"], F.xxhash64(F.lit(seed), F.col(row_id), F.col(size)), F.col(size), "_from")
-    joined = placed.join(targets, "_source").join(quotas, "_source", "left")
+    joined = placed.join(quotas, "_source")
     laps = range(int(-(-most // 1)))
     taken = sum((F.greatest(F.lit(0), F.least(F.col(size), F.coalesce("_quota", F.lit(0)) - F.col("_from") - lap * F.col("source_size")))
                  for lap in laps), F.lit(0))
-    joined = joined.withColumn("taken", taken.cast("long"))
-    joined = joined.withColumn("block", F.when(F.col("taken") > 0, F.floor(F.col("_from") / F.col("_words")).cast("int")))
-    return joined.join(seats.select("_source", "block", "mix_shard"), ["_source", "block"], "left").select(
+    block = F.col("_blocks_ahead") + F.floor(F.col("_from") / F.col("_words"))
+    turn = F.xxhash64(F.lit(seed), F.floor(block / shards))
+    return joined.withColumn("taken", taken.cast("long")).withColumn(
+        "mix_shard", F.when(F.col("taken") > 0, F.pmod(block + F.pmod(turn, F.lit(shards)), F.lit(shards))).cast("int")).select(
         *[F.col(f"`{c}`") for c in docs.columns], *ADDED)
