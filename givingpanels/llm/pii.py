@@ -4,7 +4,8 @@ Entities are found by pattern. Each gets a replacement drawn from a keyed hash
 of its normal form, so that one entity has one surrogate wherever it occurs. A
 surrogate keeps the entity's format: digits stay digits, letters stay letters of
 their case and script, a name keeps its gender. Surrogates that two entities
-would share, or that occur as entities themselves, are drawn again.
+would share, or that occur as entities themselves, are drawn again. A surname has
+one surrogate with any title or given name, a phone number with or without country code.
 """
 
 from __future__ import annotations
@@ -16,6 +17,22 @@ from pyspark.sql import functions as F
 
 from givingpanels.llm.storage import stored, without
 
+# Given names by gender and script, to find names without a title and as surrogates.
+GIVEN = {
+    ("man", "latin"): """Adam Ahmed Alexander Andrew Anthony Antonio Benjamin Brian Carl Carlos Charles Christopher Daniel David Edward Erik
+        Felix Francisco George Hans Henry Hugo Ivan Jack Jacques James Jean Jonas John José Joseph Juan Kevin Klaus Leon Louis Luis Martin
+        Matthew Michael Miguel Mohammed Oscar Patrick Paul Peter Philippe Pierre Richard Robert Samuel Stefan Steven Thomas William Wolfgang""".split(),
+    ("woman", "latin"): """Alice Amanda Amy Andrea Angela Anna Anne Barbara Carmen Catherine Christine Clara Deborah Diana Elena Elizabeth Emily
+        Emma Fatima Flora Hannah Helena Ingrid Irene Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucy Margaret Maria
+        Marie Mary Michelle Monika Nancy Nicole Olga Olivia Patricia Paula Rachel Rebecca Sarah Sophie Susan Teresa Ursula""".split(),
+    ("man", "cyrillic"): "Александр Алексей Андрей Антон Борис Виктор Владимир Глеб Дмитрий Иван Михаил Николай Павел Пётр Роман Сергей Фёдор".split(),
+    ("woman", "cyrillic"): "Александра Анастасия Анна Вера Дарья Екатерина Елена Ирина Мария Наталья Нина Ольга Светлана Софья Татьяна".split(),
+}
+MAN, WOMAN = "Mr|Mister|Herr|Señor|Monsieur|Г-н", "Mrs|Ms|Miss|Frau|Señora|Madame|Г-жа"
+TITLE = rf"(?:{MAN}|{WOMAN}|Dr|Prof|Doctor|Professor|Doktor|Docteur|Доктор|Профессор)(?!\p{{L}})\.? "
+KNOWN = rf"(?:{'|'.join(n for names in GIVEN.values() for n in names)})(?!\p{{L}})"
+NAME = r"\p{Lu}(?:\p{L}|['’]\p{L}{2})\p{L}*(?:['’-]\p{L}{2,})*"
+BETWEEN = rf"(?: \p{{Lu}}\.| {KNOWN})*"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -23,27 +40,21 @@ LOCAL_PHONE = r"(?<![\d-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])"
 # Digits of a phone number that do not begin the number after it. Of four groups and more in a row, the last four are the card.
 DIGITS = rf"(?!{IP}|{SSN}|{CARD}(?! \d{{4}}(?!\d)))\d{{2,4}}"
 
-# What is looked for, in order of precedence. Names are found by the title before them.
+# What is looked for, in order of precedence. Names are found by a title or a usual given name before them.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": IP,
     "phone": rf"\+\d{{1,3}}[ .-]?\(?{DIGITS}\)?(?:[ .-]?{DIGITS}){{2}}(?:[ .-]?(?!{LOCAL_PHONE}){DIGITS}){{0,2}}(?!\d)|{LOCAL_PHONE}",
     "card": CARD,
     "ssn": SSN,
-    "man": r"\b(?:Mr|Herr|Señor|Monsieur|Г-н)\b\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
-    "woman": r"\b(?:Mrs|Ms|Miss|Frau|Señora|Madame|Г-жа)\b\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "person": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{TITLE})+(?:\p{{Lu}}\. )*{NAME}(?:{BETWEEN} (?!{TITLE}){NAME})?|{KNOWN}{BETWEEN} (?!{TITLE}){NAME})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-# No entity without one of these characters or titles; a cheap first look at a text.
-HINT = r"[@+]|\d[ .)-]?\d{2}|\d\.\d{1,3}\.|Mr|Ms|Miss|Herr|Frau|Señor|Monsieur|Madame|Г-"
+# No entity without one of these characters, titles or given names; a cheap first look at a text.
+HINT = rf"[@+]|\d[ .)-]?\d{{2}}|\d\.\d{{1,3}}\.|(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLE}|{KNOWN} \p{{Lu}})"
+# Country codes are no longer than needed to tell them apart.
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 
-# Given names by gender and script.
-GIVEN = {
-    ("man", "latin"): ["Adam", "Carl", "David", "Erik", "Felix", "Hugo", "Ivan", "Jonas", "Leon", "Martin", "Oscar", "Paul"],
-    ("woman", "latin"): ["Anna", "Clara", "Diana", "Emma", "Flora", "Helena", "Irene", "Julia", "Laura", "Maria", "Olga", "Paula"],
-    ("man", "cyrillic"): ["Антон", "Борис", "Виктор", "Глеб", "Иван", "Павел", "Роман", "Фёдор"],
-    ("woman", "cyrillic"): ["Анна", "Вера", "Дарья", "Ирина", "Мария", "Нина", "Ольга", "Софья"],
-}
 ALPHABETS = {
     "[a-z]": "abcdefghijklmnopqrstuvwxyz", "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "[а-яё]": "абвгдежзиклмнопрстуфхцчшщэюя", "[А-ЯЁ]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ",
@@ -59,9 +70,24 @@ def kind_of(entity: Column) -> Column:
 
 
 def normal_form(entity: Column, kind: Column) -> Column:
-    """What stays the same however an entity is written: digits of a number, lower-case letters of the rest."""
-    numbers = kind.isin("phone", "card", "ssn")
-    return F.when(numbers, F.regexp_replace(entity, r"\D", "")).otherwise(F.lower(entity))
+    """What stays the same however an entity is written: a number's digits, a person's surname, lower-case letters."""
+    national = F.regexp_replace(F.regexp_replace(F.regexp_replace(entity, COUNTRY, ""), r"\D", ""), "^0", "")
+    return (F.when(kind == "phone", national).when(kind.isin("card", "ssn"), F.regexp_replace(entity, r"\D", ""))
+            .when(kind == "person", F.lower(F.regexp_extract(entity, r"\S+$", 0))).otherwise(F.lower(entity)))
+
+
+def _before_surname(entity: Column) -> Column:
+    """Given names and initials of a person."""
+    return F.regexp_replace(F.regexp_replace(entity, rf"^(?:{TITLE})+", ""), r"\S+$", "")
+
+
+def _gender(entity: Column) -> Column:
+    """By title, else by given name, else by its ending; the surer, the greater the number before it."""
+    own = F.regexp_extract(_before_surname(entity), NAME, 0)
+    lists = {g: [n for (gender, _), names in GIVEN.items() if gender == g for n in names] for g in ("man", "woman")}
+    return (F.when(entity.rlike(rf"^(?:{MAN})(?!\p{{L}})"), "3man").when(entity.rlike(rf"^(?:{WOMAN})(?!\p{{L}})"), "3woman")
+            .when(own.isin(lists["man"]), "2man").when(own.isin(lists["woman"]), "2woman")
+            .when(own.rlike("[aeая]$"), "1woman").otherwise("1man"))
 
 
 def _draw(seed: Column, place: Column | int, n: int) -> Column:
@@ -78,42 +104,65 @@ def _respelled(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
-def surrogate(value: Column, kind: Column, normal: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity, from ``key``, its normal form and the number of earlier attempts."""
-    seed = F.sha2(F.concat_ws("|", F.lit(key), kind, normal, attempt.cast("string")), 256)
-    # An address keeps its top-level domain, a phone number its country code.
-    host_end = F.regexp_extract(value, r"\.[^.]*$", 0)
-    email = F.concat(_respelled(F.substring(value, F.lit(1), F.length(value) - F.length(host_end)), seed), host_end)
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    phone = F.concat(country, _respelled(F.substring(value, F.length(country) + 1, F.length(value)), seed))
+def _drawn(kind: Column, normal: Column, gender: Column, key: str, attempt: int) -> Column:
+    """The normal form of an entity's surrogate, from ``key``, its own normal form and the number of earlier attempts."""
+    seed = F.sha2(F.concat_ws("|", F.lit(key), kind, normal, F.lit(str(attempt))), 256)
+    # An address keeps its top-level domain.
+    host_end = F.regexp_extract(normal, r"\.[^.]*$", 0)
+    email = F.concat(_respelled(F.substring(normal, F.lit(1), F.length(normal) - F.length(host_end)), seed), host_end)
     ip = F.concat_ws(".", *[(_draw(seed, i, 254) + 1).cast("string") for i in range(4)])
-    title = F.regexp_extract(value, r"^\S+ ", 0)
-    names = F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ")
-    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    given = F.coalesce(*[F.when((kind == k) & (script == s), F.element_at(F.array(*map(F.lit, n)), (_draw(seed, -1, len(n)) + 1).cast("int")))
-                         for (k, s), n in GIVEN.items()])
-    person = F.concat(title, F.when(F.size(names) > 1, F.concat(given, F.lit(" "))).otherwise(""), _respelled(F.element_at(names, -1), seed))
-    return (F.when(kind == "email", email).when(kind == "phone", phone).when(kind == "ip", ip)
-            .when(kind.isin("man", "woman"), person).otherwise(_respelled(value, seed)))
+    script = F.when(normal.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+
+    def name(place: int) -> Column:
+        return F.coalesce(*[F.when((F.substring(gender, 2, 9) == g) & (script == s), F.element_at(F.array(*map(F.lit, n)), (_draw(seed, place, len(n)) + 1).cast("int")))
+                            for (g, s), n in GIVEN.items()])
+    # Relatives get two or more given names once single ones run short.
+    given = F.lower(F.concat_ws(" ", *[name(-1 - i) for i in range(1 + attempt // 4)], F.regexp_extract(normal, r"\S+$", 0)))
+    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "given", given)
+            .when(kind == "phone", F.regexp_replace(_respelled(normal, seed), "^0", "1")).otherwise(_respelled(normal, seed)))
+
+
+def _written(entity: Column, kind: Column, drawn: Column, given: Column) -> Column:
+    """The surrogate in the format of ``entity``: its punctuation, capitals, title, initials and country code."""
+    def cased(own: Column) -> Column:
+        def letter(char: Column, place: Column) -> Column:
+            new = F.substring(drawn, place + 1, F.lit(1))
+            return F.when(char != F.lower(char), F.upper(new)).otherwise(new)
+        return F.array_join(F.transform(F.split(own, ""), letter), "")
+
+    country = F.when(kind == "phone", F.regexp_extract(entity, COUNTRY, 0)).otherwise("")
+    number = F.substring(entity, F.length(country) + 1, F.length(entity))
+
+    def digit(char: Column, place: Column) -> Column:
+        # Counted from the end: a number may begin with a zero that is no part of it.
+        left = F.length(F.regexp_replace(F.substring(number, place + 1, F.length(number)), r"\D", ""))
+        return F.when(char.rlike(r"\d") & (left <= F.length(drawn)), F.substring(drawn, F.length(drawn) - left + 1, F.lit(1))).otherwise(char)
+
+    title = F.regexp_extract(entity, rf"^(?:{TITLE})+", 0)
+    before = F.regexp_replace(_before_surname(entity), F.lit(rf"{NAME}(?: {NAME})*"), F.coalesce(given, F.lit("")))
+    return (F.when(kind == "ip", drawn).when(kind == "email", cased(entity))
+            .when(kind == "person", F.concat(title, before, cased(F.regexp_extract(entity, r"\S+$", 0))))
+            .otherwise(F.concat(country, F.array_join(F.transform(F.split(number, ""), digit), ""))))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """(entity, replacement) for distinct ``entity`` texts.
 
-    All spellings of one entity draw from the same seed. Two entities never
-    share a replacement, and no replacement is itself an entity in the table.
+    All spellings of one entity have one surrogate. Two entities never share
+    one, and none is itself an entity in the table. Given names are drawn for
+    each surname, so that relatives stay apart.
     """
-    kind = kind_of(F.col("entity"))
-    known = stored(entities.select("entity", kind.alias("kind"), normal_form(F.col("entity"), kind).alias("normal")), "entities")
-    # One draw for each entity decides for all its spellings.
-    open_ = known.groupBy("kind", "normal").agg(F.min("entity").alias("shown"))
-    taken, settled = known.select("kind", F.col("normal").alias("drawn")).distinct(), []
+    entity, kind = F.col("entity"), F.col("kind")
+    given = F.array_join(F.regexp_extract_all(_before_surname(entity), F.lit(NAME), F.lit(0)), " ")
+    known = entities.select("entity", kind_of(entity).alias("kind")).withColumn("normal", normal_form(entity, kind))
+    known = stored(known.withColumn("full_name", F.when((kind == "person") & (given != ""), F.concat_ws(" ", F.lower(given), "normal"))), "entities")
+    named = known.where("full_name IS NOT NULL").groupBy(F.lit("given").alias("kind"), F.col("full_name").alias("normal")).agg(F.max(_gender(entity)).alias("gender"))
+    open_ = stored(known.select("kind", "normal", F.lit(None).cast("string").alias("gender")).distinct().union(named), "open-entities")
+    taken, settled = open_.select("kind", F.col("normal").alias("drawn")), []
     for attempt in range(ROUNDS):
-        value = surrogate(F.col("shown"), F.col("kind"), F.col("normal"), key, F.lit(attempt))
-        drawn = open_.withColumn("drawn", normal_form(value, F.col("kind")))
+        drawn = open_.withColumn("drawn", _drawn(kind, F.col("normal"), F.col("gender"), key, attempt))
         first = drawn.groupBy("kind", "drawn").agg(F.min("normal").alias("normal"))
-        free = first.join(taken, ["kind", "drawn"], "left_anti")
-        done = stored(free.select("kind", "normal", "drawn", F.lit(attempt).alias("attempt")), "surrogates")
+        done = stored(first.join(taken, ["kind", "drawn"], "left_anti").select("kind", "normal", "drawn"), "surrogates")
         settled.append(done)
         taken = taken.union(done.select("kind", "drawn"))
         open_ = stored(open_.join(done, ["kind", "normal"], "left_anti"), "collisions")
@@ -121,9 +170,10 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
             break
     else:
         raise RuntimeError(f"surrogates still collide after {ROUNDS} draws")
-    attempts = reduce(DataFrame.union, settled).select("kind", "normal", "attempt")
-    return known.join(attempts, ["kind", "normal"]).select(
-        "entity", surrogate(F.col("entity"), F.col("kind"), F.col("normal"), key, F.col("attempt")).alias("replacement"))
+    new = reduce(DataFrame.union, settled)
+    names = new.where("kind = 'given'").select(F.col("normal").alias("full_name"), F.initcap(F.regexp_replace("drawn", r" \S+$", "")).alias("given"))
+    return known.join(new, ["kind", "normal"]).join(names, "full_name", "left").select(
+        "entity", _written(entity, kind, F.col("drawn"), F.col("given")).alias("replacement"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
