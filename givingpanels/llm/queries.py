@@ -7,10 +7,12 @@ Parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givingpanels.llm import bloom_lm, decontamination, language_id, mixing, pii, quality, sharding, simhash, top_k, toxicity
+from givingpanels.llm import bloom_lm, byte_pairs, decontamination, language_id, mixing, pii, quality, sharding, simhash, top_k, toxicity
 from givingpanels.sources.tables import table_path
 
 
@@ -96,3 +98,15 @@ def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataF
     docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
     # Whoever has the key can link surrogates to guesses of the original: a real run passes a secret one.
     return pii.replace_personal_data(docs, "example-key")
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's tokens and of the bytes that they decode to.
+
+    The vocabulary lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = byte_pairs.encode(corpus_table(spark, base_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_pairs.decode(tokens, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), byte_pairs.ids_digest().alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
