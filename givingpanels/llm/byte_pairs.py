@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from givingpanels.llm.storage import without
-from givingpanels.llm.text_arrays import CHUNK_BYTES, chunks, text_bytes
+from givingpanels.llm.text_arrays import CHUNK_BYTES, chunks, stretches, text_bytes
 
 # States of the splitter, named for the character just read. WORD to OTHER, SPACE and BLANK are also
 # classes of characters; a space joins what follows it, other blanks do not.
@@ -142,20 +142,9 @@ def token_splits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return lead[split | (before == START)]
 
 
-def _safe_cuts(data: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Stretches of about CHUNK_BYTES that can be split apart: each begins at a space after a visible ASCII character."""
-    at = 0
-    while at < len(data):
-        end = at + CHUNK_BYTES
-        while end < len(data):
-            part = data[end - 1:end + CHUNK_BYTES]
-            good = np.flatnonzero((part[1:] == 0x20) & (part[:-1] > 0x20) & (part[:-1] < 0x7F))
-            if len(good):
-                end += int(good[0])
-                break
-            end += CHUNK_BYTES
-        yield at, min(end, len(data))
-        at = end
+def _after_visible(before: np.ndarray, here: np.ndarray) -> np.ndarray:
+    """A space after a visible ASCII character always begins a piece, whatever came before."""
+    return (here == 0x20) & (before > 0x20) & (before < 0x7F)
 
 
 class Vocabulary:
@@ -248,14 +237,12 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
         vocabulary = _vocabulary(held.value)
         for batch in (part for b in batches for part in chunks(b, "_valid")):
             data, offsets = text_bytes(batch.column("_valid"))
-            ids, before = [], [0]
-            begins = []
-            for a, b in _safe_cuts(data):
+            ids: list[bytes] = []
+            for a, b in stretches(data, _after_visible):
                 inside = np.unique(np.concatenate(([a], offsets[(offsets > a) & (offsets < b)]))) - a
                 splits = token_splits(data[a:b], inside)
                 stretch = data[a:b].tobytes()
                 ids += map(vocabulary.encode, (stretch[x:y] for x, y in zip(splits.tolist(), [*splits[1:].tolist(), b - a])))
-                begins.append(splits + a)
             tokens = np.frombuffer(b"".join(ids), "<u4").astype(np.int64)
             starts = np.cumsum(vocabulary.size[tokens]) - vocabulary.size[tokens]
             first = np.searchsorted(starts, offsets)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givingpanels.llm import bloom_lm, byte_pairs, decontamination, language_id, mixing, pii, quality, sharding, simhash, top_k, toxicity
+from givingpanels.llm import bloom_lm, byte_pairs, collocations, decontamination, language_id, mixing, pii, quality, sharding, simhash, top_k, toxicity
 from givingpanels.sources.tables import table_path
 
 
@@ -110,3 +110,8 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return byte_pairs.decode(tokens, ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), byte_pairs.ids_digest().alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The strongest phrases of each language in all documents."""
+    return collocations.collocations(corpus_table(spark, base_dir, "documents").select("text", "lang"))

@@ -6,7 +6,7 @@ as inside a word; zero separates words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -58,6 +58,25 @@ def chunks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
         first = last
 
 
+def stretches(data: np.ndarray, may_begin: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Cuts ``data`` into stretches of about CHUNK_BYTES, so that a long text needs no more memory than short ones.
+
+    ``may_begin`` takes the bytes before and the bytes at some places and says where a stretch may begin.
+    """
+    at = 0
+    while at < len(data):
+        end = at + CHUNK_BYTES
+        while end < len(data):
+            part = data[end - 1:end + CHUNK_BYTES]
+            good = np.flatnonzero(may_begin(part[:-1], part[1:]))
+            if len(good):
+                end += int(good[0])
+                break
+            end += CHUNK_BYTES
+        yield at, min(end, len(data))
+        at = end
+
+
 @lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE**i and BASE**-i modulo 2**64 for i below n."""
