@@ -14,15 +14,15 @@ import base64
 import hashlib
 import heapq
 import math
+import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from givingpanels.llm.storage import without
@@ -36,7 +36,8 @@ STATES = 11
 LETTERS_OF = {QUOTE: "'", R: "r", V: "v", L: "l", SHORT: "stmd", 11: "e"}
 E, CLASSES = 11, 12
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-LONGEST_CACHED, MOST_CACHED = 64, 1 << 18
+LONGEST_SHORT, MOST_REMEMBERED = 64, 1 << 18  # bytes of a piece; short pieces
+ROWS_AT_ONCE = 256
 
 
 @lru_cache(maxsize=1)
@@ -159,22 +160,34 @@ class Vocabulary:
         self.size = np.array([len(t) for t in tokens] + [0], np.int64)
         self.begin = np.cumsum(self.size) - self.size
         self.letters = np.frombuffer(b"".join(tokens), np.uint8)
-        self.merged: dict[bytes, bytes] = {}
-
-    def encode(self, piece: bytes) -> bytes:
-        """The piece's ids as little-endian unsigned 32-bit integers."""
-        ids = self.merged.get(piece)
-        if ids is None:
-            whole = self.ranks.get(piece)
-            ids = np.array(self._merge(piece) if whole is None else [whole], "<u4").tobytes()
-            if len(piece) <= LONGEST_CACHED:
-                if len(self.merged) >= MOST_CACHED:
-                    self.merged.clear()
-                self.merged[piece] = ids
-        return ids
-
-    def _merge(self, piece: bytes) -> list[int]:
+        self.short = lru_cache(MOST_REMEMBERED)(self._merge)
+
+    def encode(self, pieces: list[bytes]) -> bytes:
+        """The ids of all pieces as little-endian unsigned 32-bit integers."""
+        short, long = self.short, self._merge_long
+        return b"".join([short(p) if len(p) <= LONGEST_SHORT else long(p) for p in pieces])
+
+    def _ids(self, piece: bytes, parts: list[bytes]) -> bytes:
+        ids = [self.ranks[p] for p in ([piece] if piece in self.ranks else parts)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _merge(self, piece: bytes) -> bytes:
         """Joins the neighbours of lowest rank, the leftmost first, until none can be joined."""
+        ranks, never = self.ranks.get, len(self.size)
+        parts = [piece[i:i + 1] for i in range(len(piece))]
+        costs = [ranks(a + b, never) for a, b in zip(parts, parts[1:])]
+        while costs and (least := min(costs)) < never:
+            i = costs.index(least)
+            parts[i] += parts.pop(i + 1)
+            del costs[i]
+            if i:
+                costs[i - 1] = ranks(parts[i - 1] + parts[i], never)
+            if i < len(costs):
+                costs[i] = ranks(parts[i] + parts[i + 1], never)
+        return self._ids(piece, parts)
+
+    def _merge_long(self, piece: bytes) -> bytes:
+        """The same with a queue of pairs, so that the time grows little faster than the piece."""
         n, ranks = len(piece), self.ranks
         end, previous = list(range(1, n + 1)), list(range(-1, n))  # by where a part begins; end 0: joined to the left
         waiting: list[tuple[int, int, int]] = []
@@ -195,7 +208,7 @@ class Vocabulary:
                 previous[until] = a
                 offer(a)
                 offer(previous[a])
-        return [ranks[piece[a:b]] for a, b in enumerate(end) if b]
+        return self._ids(piece, [piece[a:b] for a, b in enumerate(end) if b])
 
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> bytes:
         """The bytes of tokens, each put where ``starts`` says; ids that the vocabulary lacks are empty."""
@@ -219,8 +232,9 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with token_ids and token_starts (the byte of the text where each token begins).
+    """``docs`` with token_ids, token_starts (the byte of the text where each token begins) and token_digest.
 
+    The digest tells equal token sequences: SHA-256 in lower-case hex of the ids as little-endian unsigned 32-bit integers.
     ``ranks_path`` is a file that the driver can read: a base64 token and its rank
     in each line. NULL and empty texts have no tokens. Invalid UTF-8 counts as the
     replacement character. A text of any length is worked off in stretches.
@@ -228,10 +242,10 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """
     with open(ranks_path, "rb") as file:
         held = docs.sparkSession.sparkContext.broadcast(file.read())
-    docs = without(docs, "token_ids", "token_starts")
-    rows = docs.withColumn("_valid", F.make_valid_utf8(F.coalesce(F.col(text), F.lit("")))).withColumns(
-        {name: F.array().cast("array<int>") for name in ("token_ids", "token_starts")})
-    names, schema = [c for c in rows.columns if c != "_valid"], rows.drop("_valid").schema
+    docs = without(docs, "token_ids", "token_starts", "token_digest")
+    rows = docs.withColumn("_valid", F.make_valid_utf8(F.coalesce(F.col(text), F.lit(""))))
+    empty = F.array().cast("array<int>")
+    schema = docs.withColumns({"token_ids": empty, "token_starts": empty, "token_digest": F.lit("")}).schema
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(held.value)
@@ -242,16 +256,18 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
                 inside = np.unique(np.concatenate(([a], offsets[(offsets > a) & (offsets < b)]))) - a
                 splits = token_splits(data[a:b], inside)
                 stretch = data[a:b].tobytes()
-                ids += map(vocabulary.encode, (stretch[x:y] for x, y in zip(splits.tolist(), [*splits[1:].tolist(), b - a])))
+                ids.append(vocabulary.encode([stretch[x:y] for x, y in zip(splits.tolist(), [*splits[1:].tolist(), b - a])]))
             tokens = np.frombuffer(b"".join(ids), "<u4").astype(np.int64)
             starts = np.cumsum(vocabulary.size[tokens]) - vocabulary.size[tokens]
             first = np.searchsorted(starts, offsets)
             counts = np.diff(first)
             starts -= np.repeat(offsets[:-1], counts)
-            kept = [batch.column(c) for c in names[:-2]]
-            yield pa.RecordBatch.from_arrays([*kept, _lists(tokens, counts), _lists(starts, counts)], names=names)
+            packed = memoryview(tokens.astype("<u4").tobytes())
+            digests = [hashlib.sha256(packed[4 * a:4 * b]).hexdigest() for a, b in zip(first.tolist(), first[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _lists(tokens, counts), _lists(starts, counts), pa.array(digests)],
+                                             names=schema.names)
 
-    return rows.select(*[f"`{c}`" for c in names[:-2]], "_valid").mapInArrow(scan, schema)
+    return rows.mapInArrow(scan, schema)
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -266,16 +282,10 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(held.value)
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             lists = (batch.column(c) for c in ("token_ids", "token_starts"))
             texts = [vocabulary.decode(np.asarray(i.values), np.asarray(s.values)) if i.is_valid and len(i) else b"" for i, s in zip(*lists)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=names)
 
     return tokens.mapInArrow(scan, tokens.withColumn("decoded", F.lit(b"")).schema)
 
-
-def ids_digest(token_ids: str = "token_ids") -> Column:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers, in lower-case hex."""
-    def digest(lists: pd.Series) -> pd.Series:
-        return lists.map(lambda ids: hashlib.sha256(np.asarray(ids, "<u4").tobytes()).hexdigest())
-    return F.pandas_udf(digest, "string")(token_ids)

@@ -108,7 +108,7 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     tokens = byte_pairs.encode(corpus_table(spark, base_dir, "documents").select("doc_id", "text"), ranks).drop("text")
     return byte_pairs.decode(tokens, ranks).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), byte_pairs.ids_digest().alias("ids_sha256"),
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.col("token_digest").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -38,7 +38,7 @@ def texts():
 def test_tokens_equal_those_of_the_library_and_decode(spark, texts, ranks, encoding):
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "i int, text string, token_ids string")
     tokens = byte_pairs.encode(docs.repartition(3), ranks)
-    rows = byte_pairs.decode(tokens, ranks).withColumn("digest", byte_pairs.ids_digest()).collect()
+    rows = byte_pairs.decode(tokens, ranks).collect()
     assert len(rows) == len(texts)
     for r in rows:
         text = texts[r.i] or ""
@@ -47,7 +47,7 @@ def test_tokens_equal_those_of_the_library_and_decode(spark, texts, ranks, encod
         assert bytes(r.decoded) == text.encode()
         sizes = [len(encoding.decode_single_token_bytes(t)) for t in ids]
         assert r.token_starts == [sum(sizes[:i]) for i in range(len(ids))] if len(ids) < 99 else len(r.token_starts) == len(ids)
-        assert r.digest == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        assert r.token_digest == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
 
 
 def test_a_run_of_tokens_decodes_by_itself(spark, ranks):
