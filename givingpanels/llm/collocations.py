@@ -25,7 +25,9 @@ PHRASE_WORDS = byte_table(b" \t" + BREAKS)
 PHRASE_WORDS[0] = 0xFF  # NUL belongs to words; UTF-8 never has this byte
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 FILTER_BITS = 28
-PHRASES_PER_TRIE = 1_000_000
+PHRASES_PER_TRIE = 2_000_000
+WORDS_PER_TASK = 100_000_000  # about 600 MB of text: a task reports a sum for each phrase that it meets
+AT_ONCE = 1 << 19
 RADIX = 2048
 FREE, TAKEN = -1, -2  # places without a parent
 ROOT, DEAD = 0, 1
@@ -85,11 +87,24 @@ def _bit_table(keys: DataFrame) -> np.ndarray:
     return table
 
 
+def _joined(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The entries of all arrays, about AT_ONCE at a time."""
+    waiting, held = [], 0
+    for array in arrays:
+        waiting.append(array)
+        held += len(array)
+        if held >= AT_ONCE:
+            yield np.concatenate(waiting)
+            waiting, held = [], 0
+    if held:
+        yield np.concatenate(waiting)
+
+
 def _frequent(texts: DataFrame, least: int, pairs: np.ndarray | None = None) -> DataFrame:
     """(key): hashes of word pairs that occur ``least`` times; given a table of those, of phrases of three and four words."""
     held = texts.sparkSession.sparkContext.broadcast(pairs)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for rows, stretch in _stretches(batches):
             group, at = _keys(rows), stretch.together(2)
             found = stretch.hashes(at, 2, group)
@@ -99,6 +114,10 @@ def _frequent(texts: DataFrame, least: int, pairs: np.ndarray | None = None) ->
                 three = good[:-1] & good[1:]
                 starts = ((3, np.flatnonzero(three)), (4, np.flatnonzero(three[:-1] & good[2:])))
                 found = np.concatenate([stretch.hashes(at, length, group) for length, at in starts])
+            yield found
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _joined(hashes(batches)):
             keys, n = np.unique(found, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
@@ -193,7 +212,7 @@ def _trie_of(phrases: pa.Table) -> tuple[Trie, pa.Array, dict[str, int], np.ndar
     digits = np.stack((np.where(symbols < 0, -1, symbols // RADIX), np.where(symbols < 0, -1, symbols % RADIX)), axis=2)
     trie = Trie()
     states = trie.add(digits.reshape(len(symbols), 2 * symbols.shape[1]))
-    return trie, coded.dictionary, {lang: i + len(coded.dictionary) for i, lang in enumerate(langs.dictionary.to_pylist())}, states
+    return trie, coded.dictionary.cast(pa.binary()), {lang: i + len(coded.dictionary) for i, lang in enumerate(langs.dictionary.to_pylist())}, states
 
 
 def count_phrases(texts: DataFrame, phrases: DataFrame, per_trie: int = PHRASES_PER_TRIE) -> DataFrame:
@@ -212,11 +231,10 @@ def count_phrases(texts: DataFrame, phrases: DataFrame, per_trie: int = PHRASES_
         trie, words, langs, states = _trie_of(rows)
         held = spark.sparkContext.broadcast((trie, words, langs))
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def states_met(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             trie, words, langs = held.value
-            symbol = {w.encode(): s for s, w in enumerate(words.to_pylist())}
+            symbol = {w: s for s, w in enumerate(words.to_pylist())}
             entry = {lang: int(trie.step(np.array([ROOT]), np.array([s]))[0]) for lang, s in langs.items()}
-            total = np.zeros(len(trie.base), np.int64)
             for rows, stretch in _stretches(batches):
                 coded = stretch.spelled().dictionary_encode()
                 known = np.array([symbol.get(w, -1) for w in coded.dictionary.to_pylist()], np.int64)[coded.indices.to_numpy()]
@@ -228,7 +246,12 @@ def count_phrases(texts: DataFrame, phrases: DataFrame, per_trie: int = PHRASES_
                     on = (stretch.piece[at] == stretch.piece[at + level]) & (known[at + level] >= 0) & (state != DEAD)
                     at = at[on]
                     state = trie.step(state[on], known[at + level])
-                    total += np.bincount(state, minlength=len(total))
+                    yield state
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(held.value[0].base), np.int64)
+            for state in _joined(states_met(batches)):
+                total += np.bincount(state, minlength=len(total))
             total[DEAD] = 0
             reached = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(reached), pa.array(total[reached])], names=["state", "n"])
@@ -252,7 +275,10 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     no words; repeated rows count as often as they are there.
     """
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias("text")).withColumn("lang_key", F.xxhash64("lang"))
-    counts = count_phrases(texts, candidates(texts, least))
+    sizes = stored(texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09.,;:!?\x0A-\x0D]+"))).cast("long").alias("n")), "words")
+    words = sizes.agg(F.sum("n")).first()[0] or 0
+    few = texts.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, words // WORDS_PER_TASK))
+    counts = count_phrases(few, candidates(texts, least))
     phrases = counts.withColumn("words", F.split("phrase", " ")).where(F.col("n") >= least).where("size(words) > 1").withColumnRenamed("n", "a")
 
     cuts = phrases.selectExpr("lang", "phrase", "a", "words", "explode(sequence(1, size(words) - 1)) AS k").selectExpr(
@@ -269,5 +295,4 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
 
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
     top = own.withColumn("rank", rank).where(F.col("rank") <= most)
-    sizes = texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09.,;:!?\x0A-\x0D]+"))).cast("long").alias("n"))
     return top.join(sizes, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
