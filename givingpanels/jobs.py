@@ -14,10 +14,11 @@ from givingpanels.functions import presets
 from givingpanels.functions.columns import normalize_zip
 from givingpanels.operators import describe, geo, matrix, sketches
 from givingpanels.plans import donor_panels as dp
-from givingpanels.plans import estimates, exposure, recipients, survey
+from givingpanels.plans import estimates, exposure, gift_matrix, recipients, shared_donors, survey
 from givingpanels.plans.ideology import reciprocal_scaling
+from givingpanels.session import scratch_path
 from givingpanels.sources.estimate_files import file_inventory, read_estimate_files
-from givingpanels.sources.tables import read_table
+from givingpanels.sources.tables import nan_to_null, read_table, table_path
 
 # --- contribution matrix -------------------------------------------------
 
@@ -390,7 +391,12 @@ def _roster(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gift_latest_filing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest filing per transaction id with its version count."""
-    return recipients.latest_filing(_gifts(spark, base_dir))
+    return recipients.latest_filing(read_table(spark, base_dir, "itemized_gifts", keep_nan=True))
+
+
+def _current_gifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest filings for further work, with NULL for missing scores."""
+    return gift_latest_filing(spark, base_dir).withColumn("candidate_cfscore", nan_to_null(F.col("candidate_cfscore")))
 
 
 def gift_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -400,28 +406,41 @@ def gift_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recipient_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recipients filed under two or more attribute combinations."""
-    return recipients.attribute_conflicts(_gifts(spark, base_dir))
+    return recipients.attribute_conflicts(read_table(spark, base_dir, "itemized_gifts", keep_nan=True))
 
 
 def recipient_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     """One settled record per recipient id."""
-    return recipients.directory(gift_latest_filing(spark, base_dir))
+    return recipients.directory(_current_gifts(spark, base_dir))
+
+
+def contribution_matrix_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The contribution matrix built from the gifts, as written with its donor and recipient tables."""
+    folder = scratch_path(spark, "gift-matrix")
+    gift_matrix.write_matrix(_current_gifts(spark, base_dir), folder)
+    return spark.read.parquet(table_path(folder, "matrix_cells"))
+
+
+def recipients_sharing_donors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten recipients whose rostered donors overlap most with each recipient's own."""
+    gifts = recipients.positive_gifts(_current_gifts(spark, base_dir))
+    return shared_donors.recipients_sharing_donors(gifts, recipients.roster_ids(_roster(spark, base_dir)))
 
 
 def recipient_totals_by_grain(spark: SparkSession, base_dir: str, cycle: int = 2008) -> DataFrame:
     """Positive dollars per recipient at three grains."""
-    return recipients.totals_by_grain(gift_latest_filing(spark, base_dir), cycle)
+    return recipients.totals_by_grain(_current_gifts(spark, base_dir), cycle)
 
 
 def recipient_physician_share(spark: SparkSession, base_dir: str, cycle: int = 2008) -> DataFrame:
     """Each recipient's share of dollars from rostered physicians."""
-    return recipients.physician_share(gift_latest_filing(spark, base_dir),
+    return recipients.physician_share(_current_gifts(spark, base_dir),
                                       _roster(spark, base_dir), cycle)
 
 
 def recipient_share_attributes(spark: SparkSession, base_dir: str, cycle: int = 2008) -> DataFrame:
     """Physician shares with one row per recipient attribute combination."""
-    latest = gift_latest_filing(spark, base_dir)
+    latest = _current_gifts(spark, base_dir)
     shares = recipients.physician_share(latest, _roster(spark, base_dir), cycle)
     return recipients.share_attributes(shares, latest, cycle)
 
@@ -433,7 +452,7 @@ def recipient_share_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def seat_total_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per seat, fifty-bin relative histograms of recipient totals."""
-    return recipients.seat_histograms(gift_latest_filing(spark, base_dir))
+    return recipients.seat_histograms(_current_gifts(spark, base_dir))
 
 
 def facet_share_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -449,12 +468,12 @@ def gift_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def physician_gift_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cycle and party, rostered physician versus all positive gifts."""
-    return recipients.physician_totals(gift_latest_filing(spark, base_dir), _roster(spark, base_dir))
+    return recipients.physician_totals(_current_gifts(spark, base_dir), _roster(spark, base_dir))
 
 
 def top_physician_recipients_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top five recipients of physician dollars per recipient state and cycle."""
-    return recipients.top_physician_recipients(gift_latest_filing(spark, base_dir),
+    return recipients.top_physician_recipients(_current_gifts(spark, base_dir),
                                                _roster(spark, base_dir))
 
 

@@ -33,34 +33,29 @@ def recode_recipients(recipients: DataFrame) -> DataFrame:
 def check_alignment(cells: DataFrame, rows: DataFrame, cols: DataFrame) -> DataFrame:
     """One row of orphan and duplicate index counts of a sparse matrix.
 
-    Orphans are found with anti joins and duplicates with grouped counts;
-    the six counts are stacked and pivoted into one row.
+    The cells are read once and grouped by both indices; joins with the
+    distinct indices of either side find the orphans.
     """
-    row_ids = rows.select("matrix_row").distinct()
-    col_ids = cols.select("matrix_col").distinct()
-
-    def metric(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).withColumn("metric", F.lit(name))
-
-    parts = [
-        metric("n_cells", cells.select("matrix_row")),
-        metric("orphan_row_cells", cells.select("matrix_row").join(row_ids, "matrix_row", "left_anti")),
-        metric("orphan_col_cells", cells.select("matrix_col").join(col_ids, "matrix_col", "left_anti")),
-        metric("duplicate_row_ids", rows.groupBy("matrix_row").count().filter("count > 1")),
-        metric("duplicate_col_ids", cols.groupBy("matrix_col").count().filter("count > 1")),
-        metric("duplicate_cells", cells.groupBy("matrix_row", "matrix_col").count().filter("count > 1")),
-    ]
     names = [
         "n_cells", "orphan_row_cells", "orphan_col_cells", "duplicate_row_ids",
         "duplicate_col_ids", "duplicate_cells",
     ]
-    wide = stack_tables(parts).groupBy().pivot("metric", names).agg(F.first("value"))
+    row_ids = rows.groupBy("matrix_row").agg(F.count(F.lit(1)).alias("n_rows"))
+    col_ids = cols.groupBy("matrix_col").agg(F.count(F.lit(1)).alias("n_cols"))
+    pairs = cells.groupBy("matrix_row", "matrix_col").agg(F.count(F.lit(1)).alias("n"))
+    found = join_dimension(join_dimension(pairs, row_ids, "matrix_row", "left"), col_ids, "matrix_col", "left")
+    of_cells = found.agg(
+        F.sum("n").alias("n_cells"), F.sum(F.when(F.col("n_rows").isNull(), F.col("n"))).alias("orphan_row_cells"),
+        F.sum(F.when(F.col("n_cols").isNull(), F.col("n"))).alias("orphan_col_cells"),
+        F.count_if(F.col("n") > 1).alias("duplicate_cells"))
+    parts = [of_cells, row_ids.agg(F.count_if(F.col("n_rows") > 1).alias("duplicate_row_ids")),
+             col_ids.agg(F.count_if(F.col("n_cols") > 1).alias("duplicate_col_ids"))]
+    wide = stack_tables(parts).agg(*[F.coalesce(F.max(n), F.lit(0)).cast("long").alias(n) for n in names])
     problems = names[1:]
     aligned = F.lit(True)
     for p in problems:
         aligned = aligned & (F.col(p) == 0)
-    return wide.select(*[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names],
-                       aligned.alias("aligned"))
+    return wide.select(*names, aligned.alias("aligned"))
 
 
 def gather_matrix(cells: DataFrame, donors: DataFrame, recipients: DataFrame,
