@@ -20,18 +20,21 @@ def _num(x) -> float | None:
     return None if math.isnan(x) or math.isinf(x) else x
 
 
+def _stacked(panel: DataFrame, outcomes: list[str], columns: list[str]) -> DataFrame:
+    """(outcome, y, *columns): the panel once for each outcome, where that is known."""
+    values = F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).cast("double").alias("y")) for o in outcomes])
+    return panel.select(F.explode(values).alias("_v"), *columns).select("_v.outcome", "_v.y", *columns).where("y IS NOT NULL")
+
+
 def covariate_models(spark: SparkSession, panel: DataFrame,
                      outcomes=presets.SURVEY_OUTCOMES,
                      covariates=presets.SURVEY_COVARIATES) -> DataFrame:
     """Each outcome on the covariates, pooled and with county and year effects."""
-    # Every fit makes three passes; the panel is materialized once in the
-    # shared checkpoint folder instead of being recomputed from raw records.
-    panel = cut_lineage(panel)
+    # The panel is materialized once instead of being recomputed from raw records for each pass.
+    stacked = cut_lineage(_stacked(panel, list(outcomes), ["county_id", "YEAR", *covariates]))
     rows = []
-    for outcome in outcomes:
-        for effects in ("none", "county_year"):
-            kw = {"unit": "county_id", "period": "YEAR"} if effects == "county_year" else {}
-            f = regression.fit(panel, outcome, covariates, cluster="county_id", **kw)
+    for effects, kw in (("none", {}), ("county_year", {"unit": "county_id", "period": "YEAR"})):
+        for outcome, f in regression.fit_models(stacked, "outcome", "y", covariates, "county_id", **kw).items():
             for term, est, se, t, p in zip(f.terms, f.estimate, f.se, f.t, f.p_values()):
                 rows.append((outcome, effects, term, _num(est), _num(se), _num(t), _num(p),
                              f.n, _num(f.r2)))
@@ -70,24 +73,6 @@ def model_comparison(models: DataFrame) -> DataFrame:
     return out
 
 
-def _event_rows(panel: DataFrame, outcome: str, label: str, exposure: str,
-                event: int, ref: int, ks: list[int]) -> list[tuple]:
-    d = panel.filter(F.col(outcome).isNotNull())
-    regs = {k: f"_k{k}".replace("-", "m") for k in ks if k != ref}
-    d = d.withColumns({name: F.col(exposure) * (F.col("k") == k).cast("double")
-                       for k, name in regs.items()})
-    # Cycles present are exactly the observed event times shifted by the event year.
-    f = regression.fit(d, outcome, list(regs.values()), cluster="state_fips",
-                       unit="county_fips", period="cycle", period_levels=[k + event for k in ks])
-    by_name = {name: k for k, name in regs.items()}
-    rows = [(outcome, ref, 0.0, 0.0, 0.0, 0.0, ref + event, label)]
-    for term, est, se in zip(f.terms, f.estimate, f.se):
-        k = by_name[term]
-        rows.append((outcome, k, _num(est), _num(se), _num(est - 1.96 * se),
-                     _num(est + 1.96 * se), k + event, label))
-    return rows
-
-
 def event_study(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
                 exposure: str = "pre_uninsured_rate", event: int = presets.EVENT_YEAR,
                 ref: int = presets.EVENT_REF, k_min: int = presets.EVENT_K_MIN) -> DataFrame:
@@ -95,36 +80,40 @@ def event_study(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
 
     Each outcome uses its own non-null sample; errors are clustered by state.
     """
-    spark = county.sparkSession
-    p = county.filter(F.col(exposure).isNotNull()).withColumn(
-        "k", (F.col("cycle") - event).cast("int")).filter(F.col("k") >= k_min)
-    p = cut_lineage(p)
-    # The event times observed with each outcome, for all outcomes in one
-    # aggregate (at most one value per cycle each).
-    seen = p.agg(*[F.collect_set(F.when(F.col(o).isNotNull(), F.col("k"))).alias(f"_ks{i}")
-                   for i, (o, _) in enumerate(outcomes)]).first()
-    rows = []
-    for i, (outcome, label) in enumerate(outcomes):
-        rows += _event_rows(p, outcome, label, exposure, event, ref, sorted(seen[f"_ks{i}"]))
-    return spark.createDataFrame(
-        rows, "outcome string, k_val int, est double, se double, ci_lo double, ci_hi double, "
-              "year int, outcome_lab string")
+    labels = dict(outcomes)
+    known = county.filter(F.col(exposure).isNotNull()).withColumn("k", (F.col("cycle") - event).cast("int")).filter(F.col("k") >= k_min)
+    rows = cut_lineage(_stacked(known, list(labels), ["county_fips", "state_fips", "cycle", "k", exposure]))
+    times = {f"k{r.k}": r.k for r in rows.select("k").distinct().orderBy("k").collect() if r.k != ref}
+    regressed = rows.withColumns({name: F.col(exposure) * (F.col("k") == k).cast("double") for name, k in times.items()})
+    fits = regression.fit_models(regressed, "outcome", "y", list(times), "state_fips", "county_fips", "cycle")
+    paths = []
+    for outcome, label in labels.items():
+        paths.append((outcome, ref, 0.0, 0.0, 0.0, 0.0, ref + event, label))
+        f = fits.get(outcome)
+        for term, est, se in zip(f.terms, f.estimate, f.se) if f else ():
+            k = times[term]
+            paths.append((outcome, k, _num(est), _num(se), _num(est - 1.96 * se), _num(est + 1.96 * se), k + event, label))
+    return county.sparkSession.createDataFrame(
+        paths, "outcome string, k_val int, est double, se double, ci_lo double, ci_hi double, year int, outcome_lab string")
+
+
+def _treated(exposure: str, event: int):
+    return F.col(exposure) * (F.col("cycle") >= event).cast("double")
 
 
 def exposure_did(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
                  exposure: str = "pre_uninsured_rate", event: int = presets.EVENT_YEAR) -> DataFrame:
-    spark = county.sparkSession
-    p = cut_lineage(county.filter(F.col(exposure).isNotNull()).withColumn(
-        "_treat", F.col(exposure) * (F.col("cycle") >= event).cast("double")))
-    rows = []
-    for outcome, _ in outcomes:
-        f = regression.fit(p.filter(F.col(outcome).isNotNull()), outcome, ["_treat"],
-                           cluster="state_fips", unit="county_fips", period="cycle")
-        est = _num(f.estimate[0]) if f.terms else None
-        se = _num(f.se[0]) if f.terms else None
-        rows.append((outcome, est, se, f.n, f.n_clusters, _num(f.r2)))
-    return spark.createDataFrame(
-        rows, "outcome string, est double, se double, n long, n_clusters long, r2 double")
+    """The effect of exposure after the event on each outcome, with county and cycle effects."""
+    names = [o for o, _ in outcomes]
+    rows = _stacked(county.withColumn("_treat", _treated(exposure, event)), names, ["_treat", "state_fips", "county_fips", "cycle"])
+    fits = regression.fit_models(cut_lineage(rows), "outcome", "y", ["_treat"], "state_fips", "county_fips", "cycle")
+    found = []
+    for outcome in names:
+        f = fits.get(outcome)
+        est, se = (_num(f.estimate[0]), _num(f.se[0])) if f and f.terms else (None, None)
+        found.append((outcome, est, se, f.n if f else 0, f.n_clusters if f else 0, _num(f.r2) if f else None))
+    return county.sparkSession.createDataFrame(
+        found, "outcome string, est double, se double, n long, n_clusters long, r2 double")
 
 
 def did_means(county: DataFrame, exposure: DataFrame, event: int = presets.EVENT_YEAR) -> DataFrame:
