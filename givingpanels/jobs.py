@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from givingpanels.functions import presets
 from givingpanels.functions.columns import normalize_zip
-from givingpanels.operators import describe, geo, matrix, sketches
+from givingpanels.operators import describe, geo, matrix, panels, sketches
 from givingpanels.plans import donor_panels as dp
-from givingpanels.plans import estimates, exposure, gift_matrix, recipients, shared_donors, survey
+from givingpanels.plans import estimates, expansion, exposure, gift_addresses, gift_matrix, recipients, shared_donors, survey
 from givingpanels.plans.ideology import reciprocal_scaling
+from givingpanels.plans.sensitivity import did_sensitivity
+from givingpanels.plans.tilt_change import decompose_tilt_change
 from givingpanels.session import scratch_path
 from givingpanels.sources.estimate_files import file_inventory, read_estimate_files
 from givingpanels.sources.tables import nan_to_null, read_table, table_path
@@ -378,6 +380,24 @@ def donor_fe_regression(spark: SparkSession, base_dir: str) -> DataFrame:
                               baseline_exposure(spark, base_dir))
 
 
+def did_sensitivity_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The difference in differences under other tail thresholds, cell sizes and incumbent cutoffs."""
+    inputs = dp.load_matrix_inputs(spark, base_dir)
+    donors = panels.with_first_cycle(dp.donor_cycles(inputs))
+    allocated = geo.allocate_to_counties(donors, dp.crosswalk(inputs), keep=["first_cycle"])
+    return did_sensitivity(allocated, baseline_exposure(spark, base_dir))
+
+
+def expansion_event_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County polarization by cycles since the state's own coverage expansion."""
+    return expansion.expansion_event_study(county_polarization_panel(spark, base_dir), read_table(spark, base_dir, "state_expansions"))
+
+
+def tilt_change_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County changes in mean tilt, split into staying, entering and leaving donors."""
+    return decompose_tilt_change(donor_county_allocation(spark, base_dir))
+
+
 # --- itemized gifts -------------------------------------------------------
 
 
@@ -427,6 +447,13 @@ def recipients_sharing_donors(spark: SparkSession, base_dir: str) -> DataFrame:
     return shared_donors.recipients_sharing_donors(gifts, recipients.roster_ids(_roster(spark, base_dir)))
 
 
+def gift_address_county_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County polarization of rostered incumbents, placed by the addresses on their gifts."""
+    gifts = _current_gifts(spark, base_dir)
+    crosswalk = geo.clean_crosswalk(read_table(spark, base_dir, "zip_county"))
+    return gift_addresses.gift_address_county_panel(gifts, _roster(spark, base_dir), crosswalk)
+
+
 def recipient_totals_by_grain(spark: SparkSession, base_dir: str, cycle: int = 2008) -> DataFrame:
     """Positive dollars per recipient at three grains."""
     return recipients.totals_by_grain(_current_gifts(spark, base_dir), cycle)

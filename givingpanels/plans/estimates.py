@@ -15,12 +15,12 @@ COEF_SCHEMA = ("outcome string, effects string, term string, estimate double, se
                "t double, p double, n long, r2 double")
 
 
-def _num(x) -> float | None:
+def finite(x) -> float | None:
     x = float(x)
     return None if math.isnan(x) or math.isinf(x) else x
 
 
-def _stacked(panel: DataFrame, outcomes: list[str], columns: list[str]) -> DataFrame:
+def stacked(panel: DataFrame, outcomes: list[str], columns: list[str]) -> DataFrame:
     """(outcome, y, *columns): the panel once for each outcome, where that is known."""
     values = F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).cast("double").alias("y")) for o in outcomes])
     return panel.select(F.explode(values).alias("_v"), *columns).select("_v.outcome", "_v.y", *columns).where("y IS NOT NULL")
@@ -31,13 +31,13 @@ def covariate_models(spark: SparkSession, panel: DataFrame,
                      covariates=presets.SURVEY_COVARIATES) -> DataFrame:
     """Each outcome on the covariates, pooled and with county and year effects."""
     # The panel is materialized once instead of being recomputed from raw records for each pass.
-    stacked = cut_lineage(_stacked(panel, list(outcomes), ["county_id", "YEAR", *covariates]))
+    by_outcome = cut_lineage(stacked(panel, list(outcomes), ["county_id", "YEAR", *covariates]))
     rows = []
     for effects, kw in (("none", {}), ("county_year", {"unit": "county_id", "period": "YEAR"})):
-        for outcome, f in regression.fit_models(stacked, "outcome", "y", covariates, "county_id", **kw).items():
+        for outcome, f in regression.fit_models(by_outcome, "outcome", "y", covariates, "county_id", **kw).items():
             for term, est, se, t, p in zip(f.terms, f.estimate, f.se, f.t, f.p_values()):
-                rows.append((outcome, effects, term, _num(est), _num(se), _num(t), _num(p),
-                             f.n, _num(f.r2)))
+                rows.append((outcome, effects, term, finite(est), finite(se), finite(t), finite(p),
+                             f.n, finite(f.r2)))
     return spark.createDataFrame(rows, COEF_SCHEMA)
 
 
@@ -82,7 +82,7 @@ def event_study(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
     """
     labels = dict(outcomes)
     known = county.filter(F.col(exposure).isNotNull()).withColumn("k", (F.col("cycle") - event).cast("int")).filter(F.col("k") >= k_min)
-    rows = cut_lineage(_stacked(known, list(labels), ["county_fips", "state_fips", "cycle", "k", exposure]))
+    rows = cut_lineage(stacked(known, list(labels), ["county_fips", "state_fips", "cycle", "k", exposure]))
     times = {f"k{r.k}": r.k for r in rows.select("k").distinct().orderBy("k").collect() if r.k != ref}
     regressed = rows.withColumns({name: F.col(exposure) * (F.col("k") == k).cast("double") for name, k in times.items()})
     fits = regression.fit_models(regressed, "outcome", "y", list(times), "state_fips", "county_fips", "cycle")
@@ -92,12 +92,12 @@ def event_study(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
         f = fits.get(outcome)
         for term, est, se in zip(f.terms, f.estimate, f.se) if f else ():
             k = times[term]
-            paths.append((outcome, k, _num(est), _num(se), _num(est - 1.96 * se), _num(est + 1.96 * se), k + event, label))
+            paths.append((outcome, k, finite(est), finite(se), finite(est - 1.96 * se), finite(est + 1.96 * se), k + event, label))
     return county.sparkSession.createDataFrame(
         paths, "outcome string, k_val int, est double, se double, ci_lo double, ci_hi double, year int, outcome_lab string")
 
 
-def _treated(exposure: str, event: int):
+def treated(exposure: str, event: int):
     return F.col(exposure) * (F.col("cycle") >= event).cast("double")
 
 
@@ -105,13 +105,13 @@ def exposure_did(county: DataFrame, outcomes=presets.EVENT_OUTCOMES,
                  exposure: str = "pre_uninsured_rate", event: int = presets.EVENT_YEAR) -> DataFrame:
     """The effect of exposure after the event on each outcome, with county and cycle effects."""
     names = [o for o, _ in outcomes]
-    rows = _stacked(county.withColumn("_treat", _treated(exposure, event)), names, ["_treat", "state_fips", "county_fips", "cycle"])
+    rows = stacked(county.withColumn("_treat", treated(exposure, event)), names, ["_treat", "state_fips", "county_fips", "cycle"])
     fits = regression.fit_models(cut_lineage(rows), "outcome", "y", ["_treat"], "state_fips", "county_fips", "cycle")
     found = []
     for outcome in names:
         f = fits.get(outcome)
-        est, se = (_num(f.estimate[0]), _num(f.se[0])) if f and f.terms else (None, None)
-        found.append((outcome, est, se, f.n if f else 0, f.n_clusters if f else 0, _num(f.r2) if f else None))
+        est, se = (finite(f.estimate[0]), finite(f.se[0])) if f and f.terms else (None, None)
+        found.append((outcome, est, se, f.n if f else 0, f.n_clusters if f else 0, finite(f.r2) if f else None))
     return county.sparkSession.createDataFrame(
         found, "outcome string, est double, se double, n long, n_clusters long, r2 double")
 
@@ -152,7 +152,7 @@ def donor_fe(donor_panel: DataFrame, exposure: DataFrame,
     d = cut_lineage(d)
     f = regression.fit(d, "tilt", ["_treat"], cluster="state_fips", unit="cid", period="cycle")
     n_donors = d.filter(F.col("tilt").isNotNull()).select("cid").distinct().count()
-    est = _num(f.estimate[0]) if f.terms else None
-    se = _num(f.se[0]) if f.terms else None
+    est = finite(f.estimate[0]) if f.terms else None
+    se = finite(f.se[0]) if f.terms else None
     return spark.createDataFrame([(est, se, f.n, n_donors)],
                                  "est double, se double, n long, n_donors long")

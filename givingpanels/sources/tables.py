@@ -57,6 +57,7 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("file_name", S), T.StructField("line_no", I),
         T.StructField("line", S),
     ]),
+    "state_expansions": T.StructType([T.StructField(c, S) for c in ("fips", "state", "expansion_date", "notes", "trigger_law")]),
     "acs_persons": T.StructType(
         [T.StructField("YEAR", I), T.StructField("SAMPLE", I), T.StructField("SERIAL", L),
          T.StructField("PERNUM", I), T.StructField("PERWT", D)]
