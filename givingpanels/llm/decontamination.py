@@ -43,15 +43,15 @@ def _phrase(words: Words, first: int, length: int) -> bytes:
     return b" ".join(w for w in raw.split(b"\0") if w)
 
 
-def item_windows(items: DataFrame, item_id: str, text: str, size: int) -> DataFrame:
-    """Distinct windows of all items: (length, hash, phrase, items as text)."""
+def item_windows(items: DataFrame, item_id: str, text: str, size: int, shortest: int = 1) -> DataFrame:
+    """Distinct windows of all items of ``shortest`` words and more: (length, hash, phrase, items as text)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in chunks(b, "text")):
             words = find_words(*text_bytes(batch.column("text")), ALPHANUMERIC)
             rows = []
             for item, a, b in zip(batch.column("item").to_pylist(), words.first[:-1], words.first[1:]):
                 length = int(min(size, b - a))
-                rows += [(length, _phrase(words, i, length), item) for i in range(a, b - length + 1) if length]
+                rows += [(length, _phrase(words, i, length), item) for i in range(a, b - length + 1) if b - a >= max(1, shortest)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.binary(), pa.string()))],
                 names=["length", "phrase", "item"])
@@ -88,7 +88,7 @@ class WindowSet:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id",
-                       item_text: str = "text", window: int = WINDOW_WORDS,
+                       item_text: str = "text", window: int = WINDOW_WORDS, shortest: int = 1,
                        windows_per_scan: int = WINDOWS_PER_SCAN) -> DataFrame:
     """``docs`` with the benchmark passages found in each text.
 
@@ -98,12 +98,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, text: str = "te
     hit). Columns of ``docs`` with these names are replaced.
 
     NULL and empty texts have no words and no hits; items without words or id
-    match nothing; an item shorter than the window matches as a whole. Equal
+    match nothing; an item shorter than the window matches as a whole, and
+    one of fewer than ``shortest`` words not at all. Equal
     items are all named. Repeated rows stay. A benchmark with more than
     ``windows_per_scan`` windows is searched in several scans.
     """
     docs = without(docs, *FOUND)
-    windows = stored(item_windows(benchmark, item_id, item_text, window), "benchmark-windows")
+    windows = stored(item_windows(benchmark, item_id, item_text, window, shortest), "benchmark-windows")
     scans = max(1, -(-windows.count() // windows_per_scan))
     none = {"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"), "hit_items": F.array().cast("array<string>"),
             "hit_words": F.array().cast("array<long>"), "clean_text": F.lit(None).cast("string")}

@@ -21,6 +21,7 @@ from givingpanels.llm.text_arrays import LETTERS, chunks, sum_by_text, text_byte
 
 GRAM_BITS = 16
 SMOOTHING = 0.5
+MOST_SPLIT = 7
 AMBIGUOUS = 0.2
 UNDETERMINED = "und"
 
@@ -43,13 +44,22 @@ def trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def codewords(languages: int) -> np.ndarray:
-    """Codewords of +1 and -1, any two of which differ in half of a Hadamard matrix's columns."""
-    size = 8
-    while size < languages:
-        size *= 2
-    square = np.array([[1 - 2 * ((r & c).bit_count() & 1) for c in range(size)] for r in range(size)], np.float32)
-    words = square[:languages]
-    return words[:, (words != words[:1]).any(axis=0)]
+    """Codewords of +1 and -1, one row a language, without equal or opposite columns.
+
+    Up to seven languages get every way to split them in two: four then differ
+    in four bits each, and one wrong bit leaves the right codeword the nearest.
+    More languages get 63 random splits.
+    """
+    if languages <= MOST_SPLIT:
+        splits = np.arange(1, max(1, 1 << languages - 1)) if languages else np.empty(0, int)
+        return np.array([1 - 2 * (splits >> r & 1) for r in range(languages)], np.float32).reshape(languages, len(splits))
+    rng = np.random.default_rng(languages)
+    splits: dict[bytes, np.ndarray] = {}
+    while len(splits) < (1 << MOST_SPLIT - 1) - 1:
+        column = rng.choice(np.array([-1, 1], np.float32), languages)
+        if abs(column.sum()) < languages:
+            splits[(column * column[-1]).tobytes()] = column * column[-1]
+    return np.stack(list(splits.values()), 1)
 
 
 @dataclass
@@ -61,14 +71,13 @@ class LanguageModel:
     def losses(self, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Loss of each text against each codeword: text x language.
 
-        A bit's answer is the sum of its log-odds over the square root of the number of trigrams; answers of
-        greater certainty weigh more.
+        A bit's answer is the sum of its log-odds over the square root of the number of trigrams. Its loss lies
+        between 0 and 1, near a half for an uncertain answer, so that no single classifier outvotes the others.
         """
         answers = np.stack([sum_by_text(w[grams], first) for w in self.weights.T], 1) if self.weights.shape[1] else np.zeros((len(first) - 1, 0))
         answers = answers / np.sqrt(np.maximum(np.diff(first), 1))[:, None]
         margins = answers[:, None, :] * self.codes[None]
-        certainty = np.abs(answers) / np.maximum(np.abs(answers).sum(1, keepdims=True), 1e-9) * max(1, answers.shape[1])
-        return (np.logaddexp(0, -margins) * certainty[:, None, :]).sum(2)
+        return (0.5 - 0.5 * np.tanh(margins / 2)).sum(2)
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:

@@ -2,11 +2,11 @@
 
 The mix is cut into blocks of equally many words, small enough that the smallest
 source gets many. A source's number of blocks is its target over the words of a
-block, rounded: Sainte-Lague's seats with that common divisor. Blocks are dealt to
-the output shards turn by turn, source after source, so each shard gets its part of
-every source; where a turn starts is random, or texts of equal length could all
-begin in blocks of one shard. Each source's documents are put in a seeded random order, and its
-quota is taken from the front; a source that must give more than it has starts over.
+block, rounded: Sainte-Lague's seats with that common divisor. Each output shard
+has a quota of every source's blocks, equal to within one block; which shards get
+the odd ones moves on from source to source. Each source's documents are put in a
+seeded random order, and its quota is taken from the front; a source that must
+give more than it has starts over.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return table.select("_source", "source_size", F.least("_most", F.coalesce(F.col("_level") * F.col("_weight"), "_most")).alias("target"))
 
 
-def source_quotas(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
+def source_quotas(targets: DataFrame, blocks: int) -> DataFrame:
     """``targets`` with the words of a block, the words that a source gives, and the blocks of earlier sources."""
     # One row per source passes through these windows.
     everything = Window.partitionBy(F.lit(0))
@@ -62,7 +62,12 @@ def source_quotas(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
     table = targets.withColumn("_words", words).withColumn("_seats", F.round(F.col("target") / F.col("_words")).cast("long"))
     earlier = everything.orderBy("_source").rowsBetween(Window.unboundedPreceding, -1)
     return table.withColumn("_quota", F.round(F.col("_seats") * F.col("_words")).cast("long")).withColumn(
-        "_blocks_ahead", F.coalesce(F.sum("_seats").over(earlier), F.lit(0))).drop("_seats")
+        "_blocks_ahead", F.coalesce(F.sum("_seats").over(earlier), F.lit(0)))
+
+
+def shard_of_block(block: Column, blocks: Column, shards: int, start: Column) -> Column:
+    """The shard of a source's block: each shard has a run of blocks // shards of them, or one more."""
+    return F.pmod(F.floor(block * shards / F.greatest(F.lit(1), blocks)) + start, F.lit(shards)).cast("int")
 
 
 def mix_sources(docs: DataFrame, *, size: str = "size", source: str = "source", row_id: str = "doc_id",
@@ -83,14 +88,15 @@ def mix_sources(docs: DataFrame, *, size: str = "size", source: str = "source",
     own = F.concat(F.when(F.col(source).isNull(), "1").otherwise("0"), F.coalesce(F.col(source), F.lit("")))
     rows = docs.withColumn("_source", own)
     targets = source_targets(rows.groupBy("_source").agg(F.sum(size).alias("source_size")), weights, share, most)
-    quotas = stored(source_quotas(targets, blocks, shards), "quotas")
+    quotas = stored(source_quotas(targets, blocks), "quotas")
     placed = running_total(rows, ["_source"], F.xxhash64(F.lit(seed), F.col(row_id), F.col(size)), F.col(size), "_from")
     joined = placed.join(quotas, "_source")
     laps = range(int(-(-most // 1)))
     taken = sum((F.greatest(F.lit(0), F.least(F.col(size), F.coalesce("_quota", F.lit(0)) - F.col("_from") - lap * F.col("source_size")))
                  for lap in laps), F.lit(0))
-    block = F.col("_blocks_ahead") + F.floor(F.col("_from") / F.col("_words"))
-    turn = F.xxhash64(F.lit(seed), F.floor(block / shards))
+    # Words taken from the rows before: a row's repeats go where its first words go.
+    before = sum((F.least("_from", F.greatest(F.lit(0), F.coalesce("_quota", F.lit(0)) - lap * F.col("source_size"))) for lap in laps), F.lit(0))
+    block = F.least(F.floor(before / F.col("_words")), F.col("_seats") - 1)
     return joined.withColumn("taken", taken.cast("long")).withColumn(
-        "mix_shard", F.when(F.col("taken") > 0, F.pmod(block + F.pmod(turn, F.lit(shards)), F.lit(shards))).cast("int")).select(
+        "mix_shard", F.when(F.col("taken") > 0, shard_of_block(block, F.col("_seats"), shards, F.col("_blocks_ahead")))).select(
         *[F.col(f"`{c}`") for c in docs.columns], *ADDED)

@@ -11,6 +11,7 @@ one surrogate with any title or given name, a phone number with or without count
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ NAME = r"\p{Lu}(?:\p{L}|['’]\p{L}{2})\p{L}*(?:['’-]\p{L}{2,})*"
 BETWEEN = rf"(?: \p{{Lu}}\.| {KNOWN})*"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])"
+CARD_OF_15 = r"(?<![\d-])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\d-])"
+IP6 = r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[0-9A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 LOCAL_PHONE = r"(?<![\d-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])"
 # Digits of a phone number that do not begin the number after it. Of four groups and more in a row, the last four are the card.
@@ -44,24 +47,23 @@ DIGITS = rf"(?!{IP}|{SSN}|{CARD}(?! \d{{4}}(?!\d)))\d{{2,4}}"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": IP,
+    "ip6": IP6,
     "phone": rf"\+\d{{1,3}}[ .-]?\(?{DIGITS}\)?(?:[ .-]?{DIGITS}){{2}}(?:[ .-]?(?!{LOCAL_PHONE}){DIGITS}){{0,2}}(?!\d)|{LOCAL_PHONE}",
-    "card": CARD,
+    "card": rf"{CARD}|{CARD_OF_15}",
     "ssn": SSN,
     "person": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{TITLE})+(?:\p{{Lu}}\. )*{NAME}(?:{BETWEEN} (?!{TITLE}){NAME})?|{KNOWN}{BETWEEN} (?!{TITLE}){NAME})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # No entity without one of these characters, titles or given names; a cheap first look at a text.
-HINT = rf"[@+]|\d[ .)-]?\d{{2}}|\d\.\d{{1,3}}\.|(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLE}|{KNOWN} \p{{Lu}})"
+HINT = rf"[@+]|[0-9A-Fa-f]:[0-9A-Fa-f:]|\d[ .)-]?\d{{2}}|\d\.\d{{1,3}}\.|(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLE}|{KNOWN} \p{{Lu}})"
 # Country codes are no longer than needed to tell them apart.
 COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 
+# Vowels stay vowels, so that a new name can be spoken like the old one.
 ALPHABETS = {
-    "[a-z]": "abcdefghijklmnopqrstuvwxyz", "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-    "[а-яё]": "абвгдежзиклмнопрстуфхцчшщэюя", "[А-ЯЁ]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ",
-    "[α-ω]": "αβγδεζηθικλμνξοπρστυφχψω", "[Α-Ω]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
-    r"\p{Lu}": "ÀÁÂÄÇÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ", r"\p{L}": "àáâäçèéêëìíîïòóôöùúûü", r"\p{N}": "0123456789",
+    "[aeiou]": "aeiou", "[a-z]": "bcdfghjklmnprstvwz", "[аеёиоуыэюя]": "аеиоуэюя", "[а-яё]": "бвгджзклмнпрстфхцчш",
+    "[αεηιουω]": "αεηιουω", "[α-ω]": "βγδζθκλμνξπρστφχψ", r"\p{L}": "àáâäçèéêëìíîïòóôöùúûü", r"\p{N}": "0123456789",
 }
-ROUNDS = 20
 
 
 def kind_of(entity: Column) -> Column:
@@ -107,10 +109,13 @@ def _respelled(value: Column, seed: Column) -> Column:
 def _drawn(kind: Column, normal: Column, gender: Column, key: str, attempt: int) -> Column:
     """The normal form of an entity's surrogate, from ``key``, its own normal form and the number of earlier attempts."""
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, normal, F.lit(str(attempt))), 256)
+    # Short names and numbers run out: from the fifth attempt on, surrogates get longer.
+    longer = attempt // 4
     # An address keeps its top-level domain.
     host_end = F.regexp_extract(normal, r"\.[^.]*$", 0)
-    email = F.concat(_respelled(F.substring(normal, F.lit(1), F.length(normal) - F.length(host_end)), seed), host_end)
+    email = F.concat(_respelled(F.substring(F.concat(F.lit("0" * longer), normal), F.lit(1), F.length(normal) + longer - F.length(host_end)), seed), host_end)
     ip = F.concat_ws(".", *[(_draw(seed, i, 254) + 1).cast("string") for i in range(4)])
+    surname = F.concat(normal, F.substring(F.repeat(F.reverse(normal), longer), 1, longer))
     script = F.when(normal.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
 
     def name(place: int) -> Column:
@@ -118,8 +123,11 @@ def _drawn(kind: Column, normal: Column, gender: Column, key: str, attempt: int)
                             for (g, s), n in GIVEN.items()])
     # Relatives get two or more given names once single ones run short.
     given = F.lower(F.concat_ws(" ", *[name(-1 - i) for i in range(1 + attempt // 4)], F.regexp_extract(normal, r"\S+$", 0)))
-    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "given", given)
-            .when(kind == "phone", F.regexp_replace(_respelled(normal, seed), "^0", "1")).otherwise(_respelled(normal, seed)))
+    number = F.regexp_replace(_respelled(F.concat(F.lit("1" * longer), normal), seed), "^0", "1")
+    # Groups of IPv6 in the range for documentation.
+    ip6 = F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.lower(F.hex(_draw(seed, i, 1 << 16)))) for i in range(6)])
+    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "ip6", ip6).when(kind == "given", given)
+            .when(kind == "person", _respelled(surname, seed)).otherwise(number))
 
 
 def _written(entity: Column, kind: Column, drawn: Column, given: Column) -> Column:
@@ -128,10 +136,12 @@ def _written(entity: Column, kind: Column, drawn: Column, given: Column) -> Colu
         def letter(char: Column, place: Column) -> Column:
             new = F.substring(drawn, place + 1, F.lit(1))
             return F.when(char != F.lower(char), F.upper(new)).otherwise(new)
-        return F.array_join(F.transform(F.split(own, ""), letter), "")
+        rest = F.substring(drawn, F.length(own) + 1, F.length(drawn))
+        return F.concat(F.array_join(F.transform(F.split(own, ""), letter), ""), F.when(own == F.upper(own), F.upper(rest)).otherwise(rest))
 
     country = F.when(kind == "phone", F.regexp_extract(entity, COUNTRY, 0)).otherwise("")
     number = F.substring(entity, F.length(country) + 1, F.length(entity))
+    more = F.substring(drawn, F.lit(1), F.greatest(F.lit(0), F.length(drawn) - F.length(F.regexp_replace(number, r"\D", ""))))
 
     def digit(char: Column, place: Column) -> Column:
         # Counted from the end: a number may begin with a zero that is no part of it.
@@ -140,9 +150,9 @@ def _written(entity: Column, kind: Column, drawn: Column, given: Column) -> Colu
 
     title = F.regexp_extract(entity, rf"^(?:{TITLE})+", 0)
     before = F.regexp_replace(_before_surname(entity), F.lit(rf"{NAME}(?: {NAME})*"), F.coalesce(given, F.lit("")))
-    return (F.when(kind == "ip", drawn).when(kind == "email", cased(entity))
+    return (F.when(kind.isin("ip", "ip6"), drawn).when(kind == "email", cased(entity))
             .when(kind == "person", F.concat(title, before, cased(F.regexp_extract(entity, r"\S+$", 0))))
-            .otherwise(F.concat(country, F.array_join(F.transform(F.split(number, ""), digit), ""))))
+            .otherwise(F.concat(country, more, F.array_join(F.transform(F.split(number, ""), digit), ""))))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -159,7 +169,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     named = known.where("full_name IS NOT NULL").groupBy(F.lit("given").alias("kind"), F.col("full_name").alias("normal")).agg(F.max(_gender(entity)).alias("gender"))
     open_ = stored(known.select("kind", "normal", F.lit(None).cast("string").alias("gender")).distinct().union(named), "open-entities")
     taken, settled = open_.select("kind", F.col("normal").alias("drawn")), []
-    for attempt in range(ROUNDS):
+    for attempt in count():
         drawn = open_.withColumn("drawn", _drawn(kind, F.col("normal"), F.col("gender"), key, attempt))
         first = drawn.groupBy("kind", "drawn").agg(F.min("normal").alias("normal"))
         done = stored(first.join(taken, ["kind", "drawn"], "left_anti").select("kind", "normal", "drawn"), "surrogates")
@@ -168,8 +178,6 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         open_ = stored(open_.join(done, ["kind", "normal"], "left_anti"), "collisions")
         if open_.isEmpty():
             break
-    else:
-        raise RuntimeError(f"surrogates still collide after {ROUNDS} draws")
     new = reduce(DataFrame.union, settled)
     names = new.where("kind = 'given'").select(F.col("normal").alias("full_name"), F.initcap(F.regexp_replace("drawn", r" \S+$", "")).alias("given"))
     return known.join(new, ["kind", "normal"]).join(names, "full_name", "left").select(

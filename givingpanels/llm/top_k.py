@@ -31,6 +31,7 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, item_ids: np.ndarr
     order = np.argsort(item_ids, kind="stable")
     item_ids, postings = item_ids[order], np.ascontiguousarray(items[order].T)
     listed = [np.flatnonzero(p) for p in postings]
+    distinct_ids, first = np.unique(item_ids, return_index=True)
     found = []
     for at in range(0, len(queries), QUERIES_AT_ONCE):
         ids, some = query_ids[at:at + QUERIES_AT_ONCE], queries[at:at + QUERIES_AT_ONCE]
@@ -42,8 +43,9 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, item_ids: np.ndarr
                     scores[q] += some[q, term] * weights
                 else:
                     scores[q, where] += some[q, term] * weights
+        scores = np.maximum.reduceat(scores, first, axis=1) if len(first) < len(item_ids) else scores
         for q, row in zip(ids, scores):
-            others = np.flatnonzero(item_ids != q)
+            others = np.flatnonzero(distinct_ids != q)
             row = row[others]
             if len(row) > k:
                 least = np.partition(row, len(row) - k)[len(row) - k]
@@ -51,7 +53,7 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, item_ids: np.ndarr
                 chosen = np.concatenate((above, level[:k - len(above)]))
             else:
                 chosen = np.arange(len(row))
-            found.append(pd.DataFrame({"query_id": q, "item_id": item_ids[others[chosen]], "score": row[chosen]}))
+            found.append(pd.DataFrame({"query_id": q, "item_id": distinct_ids[others[chosen]], "score": row[chosen]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "item_id": [], "score": []}, dtype=np.int64)
 
 
@@ -60,6 +62,7 @@ def top_k(queries: DataFrame, items: DataFrame, k: int, row_id: str = "vec_id",
 
     Vectors are arrays of long; shorter ones count as ended by zeros. Ties go to the smaller id. An item with
     the query's own id is no candidate. Rows without id or vector take no part; empty tables give no rows.
+    Repeated rows count once; of several vectors with one id, the best counts.
     A query has fewer than k rows if there are fewer candidates.
     """
     usable = f"{row_id} IS NOT NULL AND {vector} IS NOT NULL"
@@ -81,6 +84,7 @@ def top_k(queries: DataFrame, items: DataFrame, k: int, row_id: str = "vec_id",
     pairs = dealt(queries, "query_block", query_blocks, "item_block", item_blocks).groupBy(*keys).cogroup(
         dealt(items, "item_block", item_blocks, "query_block", query_blocks).groupBy(*keys))
     best = pairs.applyInPandas(pair, "query_id long, item_id long, score long")
+    best = best.groupBy("query_id", "item_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "item_id", "score")
 
