@@ -36,9 +36,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
+    """Documents without passages of the benchmark.
+
+    Items shorter than a window, such as "Yes", are in too many clean documents to tell anything.
+    """
     rows, names = apart(docs)
-    found = decontamination.find_contamination(rows, corpus_table(spark, sf_dir, "benchmark"), text=names["text"])
+    benchmark = corpus_table(spark, sf_dir, "benchmark")
+    found = decontamination.find_contamination(rows, benchmark, text=names["text"], shortest=decontamination.WINDOW_WORDS)
     return back(found.where("n_hit = 0"), names)
 
 
