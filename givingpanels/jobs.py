@@ -14,7 +14,7 @@ from givingpanels.functions import presets
 from givingpanels.functions.columns import normalize_zip
 from givingpanels.operators import describe, geo, matrix, panels, sketches
 from givingpanels.plans import donor_panels as dp
-from givingpanels.plans import estimates, expansion, exposure, gift_addresses, gift_matrix, recipients, shared_donors, survey
+from givingpanels.plans import build, estimates, expansion, exposure, gift_addresses, gift_matrix, recipients, shared_donors, survey
 from givingpanels.plans.ideology import reciprocal_scaling
 from givingpanels.plans.sensitivity import did_sensitivity
 from givingpanels.plans.tilt_change import decompose_tilt_change
@@ -151,6 +151,12 @@ def county_polarization_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return dp.county_polarization(panel, baseline_exposure(spark, base_dir))
 
 
+def county_panel_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Donor and county panels built from the raw tables, written by cycle, and what the written tables hold."""
+    folder = scratch_path(spark, "panels")
+    return build.panel_report(*build.write_panels(dp.load_matrix_inputs(spark, base_dir), _lines(spark, base_dir), folder))
+
+
 def state_polarization_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """State x cycle polarization of incumbent physician donors."""
     return dp.state_polarization(incumbent_donor_panel(spark, base_dir))

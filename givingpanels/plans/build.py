@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingpanels.functions import presets
@@ -18,8 +18,9 @@ from givingpanels.plans import donor_panels as dp
 from givingpanels.plans import estimates, exposure, recipients, survey
 from givingpanels.sources.estimate_files import read_estimate_files
 from givingpanels.sources.files import write_csv, write_parquet
-from givingpanels.session import scratch_path
+from givingpanels.sources.survey_extract import import_survey_extract
 from givingpanels.sources.tables import read_table
+from givingpanels.sources.versions import current_version, read_current, replace_table
 from givingpanels.streaming.gifts import _exists
 
 
@@ -40,14 +41,8 @@ def build_donor_panels(spark: SparkSession, input_dir: str, output_dir: str) ->
     dc_path = os.path.join(output_dir, "donor_cycle")
     write_parquet(matrix.donor_rollup(contrib), dc_path)
     dc = spark.read.parquet(dc_path)
-    panel_path = os.path.join(output_dir, "donor_panel")
-    write_parquet(dp.incumbent_donor_panel(inp, donor_cycle=dc), panel_path, partition_by=["cycle"])
-    panel = spark.read.parquet(panel_path)
+    panel, county = write_panels(inp, _estimate_lines(spark, input_dir), output_dir, donor_cycle=dc)
     report["donor_panel"] = _counts(panel, donors="cid")
-    base = exposure.baseline_exposure(exposure.exposure_from_lines(_estimate_lines(spark, input_dir)))
-    county_path = os.path.join(output_dir, "county_panel")
-    write_parquet(dp.county_polarization(panel, base), county_path)
-    county = spark.read.parquet(county_path)
     report["county_panel"] = _counts(county, counties="county_fips", states="state_fips")
     write_parquet(dp.cohort_trends(inp, donor_cycle=dc), os.path.join(output_dir, "cycle_longrun"))
     write_csv(describe.descriptive_table(panel, presets.DONOR_TABLE_ROWS,
@@ -60,6 +55,25 @@ def build_donor_panels(spark: SparkSession, input_dir: str, output_dir: str) ->
     return report
 
 
+def write_panels(inp: dp.MatrixInputs, lines: DataFrame, output_dir: str, donor_cycle: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace the tables ``donor_panel`` and ``county_panel``, both partitioned by cycle, and return them as read back."""
+    panel = replace_table(dp.incumbent_donor_panel(inp, donor_cycle=donor_cycle), os.path.join(output_dir, "donor_panel"), ["cycle"])
+    baseline = exposure.baseline_exposure(exposure.exposure_from_lines(lines))
+    return panel, replace_table(dp.county_polarization(panel, baseline), os.path.join(output_dir, "county_panel"), ["cycle"])
+
+
+def panel_report(panel: DataFrame, county: DataFrame) -> DataFrame:
+    """Rows, counties and states of both panels per cycle, with the donors' dollars and the counties' mean polarization."""
+    def sizes(name: str, df: DataFrame, donors, amount, polarization) -> DataFrame:
+        return df.groupBy(F.lit(name).alias("panel"), "cycle").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_distinct("county_fips").alias("n_counties"), F.count_distinct("state_fips").alias("n_states"),
+            donors.cast("long").alias("n_donors"), amount.cast("double").alias("total_amount"), polarization.cast("double").alias("mean_polarization_tilt"))
+
+    none = F.max(F.lit(None))
+    return sizes("donor", panel, F.count_distinct("cid"), F.sum("total_amount"), none).unionByName(
+        sizes("county", county, none, none, F.avg("polarization_tilt")))
+
+
 def _estimate_lines(spark: SparkSession, input_dir: str):
     """Lines of the yearly files in the folder ``sahie_files``, or else of the table ``sahie_lines``."""
     folder = os.path.join(input_dir, "sahie_files")
@@ -76,7 +90,11 @@ def build_exposure_panel(spark: SparkSession, input_dir: str, output_dir: str) -
 
 def build_survey_panel(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
     """Weighted county x year survey shares, moments and covariate models."""
-    persons = read_table(spark, input_dir, "acs_persons")
+    extract = os.path.join(input_dir, "survey_extract")
+    if _exists(spark, extract):
+        persons, _ = import_survey_extract(spark, extract, os.path.join(output_dir, "persons"))
+    else:
+        persons = read_table(spark, input_dir, "acs_persons")
     years = persons.agg(F.min("YEAR").alias("first_year"), F.max("YEAR").alias("last_year")).first()
     shares = survey.county_shares(persons)
     path = os.path.join(output_dir, "county_year_stats")
@@ -106,7 +124,7 @@ def build_gift_tables(spark: SparkSession, input_dir: str, output_dir: str) -> d
     counts["valid"] = spark.read.parquet(os.path.join(output_dir, "gifts_valid")).count()
     current = os.path.join(output_dir, "current_gifts")
     merge_latest_filings(spark, gifts, current)
-    write_parquet(recipients.directory(spark.read.parquet(current)), os.path.join(output_dir, "recipient_directory"))
+    write_parquet(recipients.directory(read_current(spark, current)), os.path.join(output_dir, "recipient_directory"))
     return counts
 
 
@@ -114,26 +132,23 @@ def merge_latest_filings(spark: SparkSession, new_rows, current_path: str) -> No
     """Merge filings into the current-gifts table by transaction id.
 
     The union of the current table and the new rows is reduced with the same
-    latest-filing rule, so an older filing never replaces a newer one. Batches
-    already merged are listed beside the table by a hash of their rows; merging
-    one again changes nothing, the number of versions included.
+    latest-filing rule, so an older filing never replaces a newer one. Each
+    version of the table lists the batches merged so far by a hash of their rows;
+    merging one again changes nothing, the number of versions included. A stop at
+    any point leaves the version before, with its list.
     """
     rows = F.xxhash64(*[F.col(c) for c in new_rows.columns]).cast("decimal(38,0)")
     batch = "{}-{}".format(*new_rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(rows), F.lit(0))).first())
-    ledger = current_path.rstrip("/") + "_batches"
-    if _exists(spark, ledger) and _exists(spark, current_path) and not spark.read.parquet(ledger).where(F.col("batch") == batch).isEmpty():
-        return
-    if _exists(spark, current_path):
-        current = spark.read.parquet(current_path).withColumnsRenamed(
-            {"cid": "contributor_cid", "rid": "recipient_rid"})
-        incoming = new_rows.withColumn("n_versions", F.lit(1).cast("long"))
-        merged = recipients.latest_filing(current.unionByName(incoming))
-        staged = scratch_path(spark, "current-gifts")
-        write_parquet(merged, staged)
-        write_parquet(spark.read.parquet(staged), current_path)
-    else:
-        write_parquet(recipients.latest_filing(new_rows), current_path)
-    spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(ledger)
+    version = current_version(spark, current_path)
+    merged, incoming = spark.createDataFrame([(batch,)], "batch string"), new_rows
+    if version:
+        before = spark.read.parquet(f"{version}/notes")
+        if not before.where(F.col("batch") == batch).isEmpty():
+            return
+        merged = merged.union(before)
+        current = spark.read.parquet(f"{version}/rows").withColumnsRenamed({"cid": "contributor_cid", "rid": "recipient_rid"})
+        incoming = current.unionByName(new_rows.withColumn("n_versions", F.lit(1).cast("long")))
+    replace_table(recipients.latest_filing(incoming), current_path, notes=merged.coalesce(1))
 
 
 def build_all(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
@@ -146,4 +161,4 @@ def build_all(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
 
 
 __all__ = ["build_all", "build_donor_panels", "build_exposure_panel", "build_survey_panel",
-           "build_gift_tables", "merge_latest_filings"]
+           "build_gift_tables", "merge_latest_filings", "panel_report", "write_panels"]

@@ -9,6 +9,8 @@ would land in the right tail).
 from __future__ import annotations
 
 import os
+import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,9 +111,11 @@ def resolve_columns(df: DataFrame, aliases: dict[str, list[str]]) -> DataFrame:
     """Rename the first alias of each target that exists in the schema.
 
     This resolves schema drift by column *presence*, not a row-wise coalesce.
+    Each run of characters other than letters and digits in a name reads as one
+    underscore.
     Columns whose names differ only in case are told apart by position.
     """
-    names = list(df.columns)
+    names = [re.sub("[^A-Za-z0-9]+", "_", c) for c in df.columns]
     picked: dict[int, str] = {}
     for target, options in aliases.items():
         for opt in options:
@@ -146,11 +150,27 @@ CONTRIBUTOR_ALIASES = {
 
 def read_aliased(spark: SparkSession, base_dir: str, name: str, aliases: dict[str, list[str]]) -> DataFrame:
     """Scan a table whose columns may go by other names; types as declared, NaN scores NULL."""
+    return with_canonical_names(spark.read.parquet(table_path(base_dir, name)), name, aliases)
+
+
+def with_canonical_names(raw: DataFrame, name: str, aliases: dict[str, list[str]]) -> DataFrame:
+    """The columns of ``raw`` that stand for those of the table ``name``."""
     types = {f.name: f.dataType for f in SCHEMAS[name].fields}
-    found = resolve_columns(spark.read.parquet(table_path(base_dir, name)), aliases)
+    found = resolve_columns(raw, aliases)
     out = {}
     for target in found.columns:
         declared = next(a for a in aliases[target] if a in types)
         typed = F.col(target).cast(types[declared])
         out[target] = nan_to_null(typed) if declared in NAN_AS_NULL.get(name, ()) else typed
     return found.select(*[c.alias(t) for t, c in out.items()])
+
+
+def merge_deliveries(deliveries: list[DataFrame]) -> DataFrame:
+    """One donor table from deliveries with different column names, numbered by ``delivery``.
+
+    Names are resolved for each delivery by itself, so a column that only one of
+    them has never fills gaps in another.
+    """
+    parts = [with_canonical_names(d, "contributors", CONTRIBUTOR_ALIASES).select(*CONTRIBUTOR_ALIASES, F.lit(i).alias("delivery"))
+             for i, d in enumerate(deliveries)]
+    return reduce(DataFrame.unionByName, parts)

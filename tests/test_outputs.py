@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from givingpanels import jobs
 from givingpanels.functions.columns import clean_county_code
 from givingpanels.operators.describe import quantile_summary
 from givingpanels.operators.regression import fit, student_t_two_sided
-from givingpanels.plans.build import merge_latest_filings
+from givingpanels.plans.build import build_all, merge_latest_filings
 from givingpanels.plans.donor_panels import load_recipients
 from givingpanels.sources.files import write_parquet
-from givingpanels.sources.tables import SCHEMAS
+from givingpanels.sources.survey_extract import VARIABLES, import_survey_extract
+from givingpanels.sources.tables import SCHEMAS, merge_deliveries
+from givingpanels.sources.versions import read_current, replace_table
+from tests.compare import assert_same_rows
 
 
 def test_rerun_leaves_no_old_partition(spark, tmp_path):
@@ -29,10 +34,58 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     path = str(tmp_path / "gifts")
     for batch in (first, first, other, other, first):
         merge_latest_filings(spark, batch, path)
-    rows = spark.read.parquet(path).select("transaction_id", "cycle", "n_versions").collect()
+    rows = read_current(spark, path).select("transaction_id", "cycle", "n_versions").collect()
     assert [tuple(r) for r in rows] == [("t1", 2010, 3)]
 
 
+def test_a_stopped_write_leaves_the_version_before(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.createDataFrame([(1, 2008), (2, 2010)], "v int, cycle int"), path, ["cycle"])
+    # What a stop in the second write leaves: rows without the mark of success.
+    spark.createDataFrame([(3,)], "v int").write.parquet(f"{path}/v000000002/rows")
+    (tmp_path / "table/v000000002/rows/_SUCCESS").unlink()
+    assert sorted(map(tuple, read_current(spark, path).collect())) == [(1, 2008), (2, 2010)]
+    again = replace_table(read_current(spark, path).where("v = 2"), path, ["cycle"])
+    assert [tuple(r) for r in again.collect()] == [tuple(r) for r in read_current(spark, path).collect()] == [(2, 2010)]
+
+
+def test_survey_extract_is_read_by_variable_name(spark, tmp_path):
+    """Made-up persons in two files with different headers."""
+    names = VARIABLES
+    for i, order in enumerate((names, ["SAMPLE", *reversed(names)])):
+        values = {**{v: str(i) for v in order}, "OCCSOC": "00000A", "INCWAGE": "", "PERWT": "1.5"}
+        with gzip.open(tmp_path / f"part{i}.csv.gz", "wt") as f:
+            f.write(",".join(order) + "\n" + ",".join(values[v] for v in order) + "\n")
+    persons, years = import_survey_extract(spark, str(tmp_path), str(tmp_path / "_table"))
+    assert years == (0, 1) and persons.columns == names
+    assert {(r.SERIAL, r.PERWT, r.OCCSOC, r.INCWAGE) for r in persons.collect()} == {(i, 1.5, "00000A", None) for i in (0, 1)}
+    with gzip.open(tmp_path / "part2.csv.gz", "wt") as f:
+        f.write(",".join(v for v in names if v != "POVERTY") + "\n")
+    with pytest.raises(ValueError, match="part2.csv.gz lacks POVERTY"):
+        import_survey_extract(spark, str(tmp_path), str(tmp_path / "_table"))
+    assert read_current(spark, str(tmp_path / "_table")).count() == 2
+
+
+def test_deliveries_resolve_their_own_names(spark):
+    kept = "matrix_row long, cid long, contributor_type string, contributor_cfscore double"
+    first = spark.createDataFrame([(1, 5, "I", float("nan"), None, "MA", "XX", "x")],
+                                  f"{kept}, most_recent_zipcode string, most_recent_state string, state string, occupation string")
+    second = spark.createDataFrame([(2, 6, "I", 0.5, "02139", "RI", "y")], f"{kept}, zipcode string, state string, occupation string").toDF(
+        "matrix.row", "cid", "contributor--type", "contributor.cfscore", "zipcode", "state", "occupation")
+    rows = merge_deliveries([first, second]).select("matrix_row", "contributor_zipcode", "contributor_state", "contributor_cfscore", "delivery").collect()
+    assert [tuple(r) for r in rows] == [(1, None, "MA", None, 0), (2, "02139", "RI", 0.5, 1)]
+
+
+def test_batch_build_writes_every_table(spark, sf0001, tmp_path):
+    report = build_all(spark, sf0001, str(tmp_path))
+    county = jobs.county_polarization_panel(spark, sf0001)
+    assert report["donors"]["county_panel"]["rows"] == county.count()
+    written = read_current(spark, str(tmp_path / "county_panel")).select(*county.columns)
+    assert_same_rows(written.collect(), [tuple(r) for r in county.collect()])
+    assert read_current(spark, str(tmp_path / "current_gifts")).count() == jobs.gift_latest_filing(spark, sf0001).count()
+    assert report["survey"]["first_year"] <= report["survey"]["last_year"]
+
+
 def test_renamed_columns_are_found(spark, tmp_path):
     spark.createDataFrame([(1, 2008, 0.5, "100")], "matrix_col long, cycle int, cfscore double, Party string").write.parquet(
         str(tmp_path / "recipient_cycles.parquet"))
