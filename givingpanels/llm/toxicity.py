@@ -151,7 +151,9 @@ def train(docs: DataFrame, labels: DataFrame, row_id: str = "doc_id", text: str
     if len(chosen):
         packed = stored(texts.mapInArrow(sets, "toxic boolean, place long, words binary"), "word-sets")
         ours = packed.where("toxic").orderBy("place", "words").limit(most_confirmed).toPandas()["words"].tolist()
-        others = packed.orderBy("place", "words").limit(FIRST_TEXTS).toPandas()["words"].tolist()
+        # The tasks send what is left of the filter, not so many texts each.
+        some = F.pmod("place", F.lit(max(1, int(n_all // FIRST_TEXTS)))) == 0
+        others = packed.where(some).orderBy("place", "words").limit(FIRST_TEXTS).toPandas()["words"].tolist()
         marked = np.arange(len(ours) + len(others)) < len(ours)
         weights = descend(weights, lambda w: risk_parts(ours + others, marked, ~marked, w), len(ours), len(others), prior, FIRST_STEPS, 0.05)
 
