@@ -23,8 +23,6 @@ from givingpanels.llm.storage import stored, without
 from givingpanels.llm.text_arrays import chunks, sum_by_text, text_bytes
 
 ORDER = 4
-# The model is trained on at most so many trusted texts; which ones, a hash of their id decides.
-TRUSTED_TEXTS = 20_000
 QUANTILE = 0.95
 TOLERANCE = 1.1
 # Perplexity of a short text says little: each counts as having so many more bytes of average text.
@@ -158,10 +156,11 @@ def text_surprise(docs: DataFrame, trusted: DataFrame, row_id: str, text: str, k
 
 
 def judge(docs: DataFrame, labels: DataFrame, *, row_id: str = "doc_id", text: str = "text", lang: str = "lang",
-          quality: str = "quality", quantile: float = QUANTILE, keep_text: bool = False) -> DataFrame:
+          quality: str = "quality", quantile: float = QUANTILE, most_trusted: int = 20_000, keep_text: bool = False) -> DataFrame:
     """``docs`` (less the text, unless asked for) with perplexity, limit and accepted.
 
-    ``labels`` names trusted texts by quality 1. ``perplexity`` is per byte. A text is accepted up to ``limit``,
+    ``labels`` names trusted texts by quality 1; the model learns from at most ``most_trusted`` of their ids,
+    chosen by a hash. ``perplexity`` is per byte. A text is accepted up to ``limit``,
     TOLERANCE times the ``quantile`` of all trusted texts in its language; languages without any, and NULL, get
     the limit of all trusted texts together. NULL and empty texts have average perplexity and are accepted, as
     is everything if no text is trusted. Rows with equal id are judged each by its own text. Columns of
@@ -169,8 +168,8 @@ def judge(docs: DataFrame, labels: DataFrame, *, row_id: str = "doc_id", text: s
     """
     docs = without(docs, "perplexity", "limit", "accepted")
     good = labels.where(F.col(row_id).isNotNull()).groupBy(row_id).agg(F.min(quality).alias("_quality")).where("_quality = 1").select(row_id)
-    # At most TRUSTED_TEXTS ids.
-    sample = F.broadcast(good.orderBy(F.xxhash64(F.lit("trusted"), row_id), row_id).limit(TRUSTED_TEXTS))
+    # At most most_trusted ids.
+    sample = F.broadcast(good.orderBy(F.xxhash64(F.lit("trusted"), row_id), row_id).limit(most_trusted))
     scored = stored(text_surprise(docs, docs.join(sample, row_id, "left_semi"), row_id, text, keep_text), "surprise")
     trusted = scored.select(row_id, F.col(lang).alias("_lang"), "_bytes", "_bits").join(good, row_id, "left_semi")
     average = trusted.agg(F.sum("_bits") / F.sum("_bytes")).first()[0] or 0.0
