@@ -1,25 +1,26 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The filter holds byte n-grams of words with their counts on a logarithmic
-scale: an n-gram of level q is stored as the keys (n-gram, 1) to (n-gram, q).
-Probing one level after the other until a miss gives the count back, never too
-low. Workers get the filter by broadcast, in several parts one after another if it
-is large, and mix the counts of all lengths into the probability of each next byte. Whole words are kept too, as the longest
-n-grams; their counts are smoothed by the probability of their spelling.
+The filter holds n-grams with their counts on a logarithmic scale: pairs and
+triples of words, and the byte n-grams that words are spelled with. An n-gram of
+level q is stored as the keys (n-gram, 1) to (n-gram, q). Probing one level after
+the other until a miss gives the count back, never too low.
+
+The filter lies in segments, one to a task. Texts come in blocks, and a block asks
+each segment once for its distinct n-grams. A word's probability follows from the
+two words before it; unseen phrases fall back on shorter ones, these on the word's
+count, and rare words on their spelling.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from givingpanels.llm.blocks import in_blocks
@@ -27,19 +28,18 @@ from givingpanels.llm.storage import stored, without
 from givingpanels.llm.text_arrays import BLANK_SEPARATED, chunks, find_words, mixed, sum_by_text, text_bytes
 
 ORDER = 6
-WORD = ORDER + 1  # stands for the length of whole words
 LEVEL = 1.2  # a level's count over that of the level below
 PRIOR = 2.0  # counts that the shorter n-gram's probability is worth
+PHRASE_PRIOR = 50.0  # the same for pairs and triples of words, which have many more continuations
 PROBES = 4
 BITS_PER_KEY = 10
-SEGMENTS = 64  # in each part of the filter
-MOST_BITS = 1 << 30  # broadcast at a time; a larger filter takes several scans of the words
+BITS_PER_BYTE = 5  # of the filter for a byte of text, roughly
+MOST_BITS = 1 << 25  # in a segment of the filter, roughly
 WORDS_AT_ONCE = 100_000
-SCORED_BYTES = 16 << 20  # rows of words that are scored together
-BLOCK_BYTES = 12 << 20  # a block's distinct words and their n-grams are held in memory
+BLOCK_BYTES = 8 << 20  # a block's distinct words and n-grams are held in memory
 # Marks that are not bytes of UTF-8: before a word, after it, and the word that ends a text.
 START, STOP, END = 0xFD, 0xFE, 0xFC
-END_HASH = int(find_words(np.array([END], np.uint8), np.array([0, 1]), BLANK_SEPARATED).hashes.view(np.int64)[0])
+END_HASH = find_words(np.array([END], np.uint8), np.array([0, 1]), BLANK_SEPARATED).hashes[0]
 
 
 class Spelled:
@@ -72,11 +72,6 @@ class Spelled:
             yield k, at, which, distinct | np.uint64(k << 56)
 
 
-def word_keys(hashes: np.ndarray) -> np.ndarray:
-    """Whole words as filter keys: 56 bits of their hash under the length WORD."""
-    return hashes & np.uint64((1 << 56) - 1) | np.uint64(WORD << 56)
-
-
 def level_of(count: np.ndarray) -> np.ndarray:
     """The level whose count is nearest on a logarithmic scale; 1 is a count of one."""
     return np.rint(np.log(np.maximum(count, 1)) / log(LEVEL)).astype(np.int64) + 1
@@ -88,59 +83,40 @@ def count_of(level: np.ndarray) -> np.ndarray:
 
 
 def _places(grams: np.ndarray, level: np.ndarray | int, segment_bits: int) -> np.ndarray:
-    """PROBES bit positions of each key within its n-gram's segment."""
+    """PROBES bit positions of each key within the segment."""
     h = mixed(grams * np.uint64(0x9E3779B97F4A7C15) + np.asarray(level).astype(np.uint64))
     step = mixed(h) | np.uint64(1)
-    return (h + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.uint64(segment_bits)
+    h = h + np.arange(PROBES, dtype=np.uint64)[:, None] * step
+    return (h >> np.uint64(32)) * np.uint64(segment_bits) >> np.uint64(32)
 
 
-def segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
-    return (mixed(grams) >> np.uint64(32)).astype(np.int64) % segments
+def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    """By the upper half of the key, so that ascending keys have ascending segments."""
+    return ((keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
-def fill_segment(grams: np.ndarray, counts: np.ndarray, segment_bits: int) -> bytes:
+def fill_segment(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The packed bits of a segment that holds ``grams``."""
     levels = level_of(counts)
     keys = np.repeat(grams, levels)
     steps = np.arange(len(keys)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-    bits = np.zeros(segment_bits, bool)
+    bits = np.zeros(8 * ceil(max(64, len(keys) * BITS_PER_KEY) / 8), bool)
     for at in range(0, len(keys), 1 << 18):
-        bits[_places(keys[at:at + (1 << 18)], steps[at:at + (1 << 18)], segment_bits)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+        bits[_places(keys[at:at + (1 << 18)], steps[at:at + (1 << 18)], len(bits))] = True
+    return np.packbits(bits, bitorder="little")
 
 
-@dataclass
-class FilterPart:
-    """SEGMENTS of the filter's segments, from number ``first`` on."""
-
-    bits: np.ndarray  # packed, one row per segment
-    first: int
-    segments: int  # of the whole filter
-
-    def levels(self, grams: np.ndarray) -> np.ndarray:
-        """Levels of distinct n-grams, by repeated membership probes; 0 for a miss at once and for n-grams of other parts."""
-        segment = segment_of(grams, self.segments) - self.first
-        level, left = np.zeros(len(grams), np.uint8), np.flatnonzero((segment >= 0) & (segment < len(self.bits)))
-        bits, width = self.bits.ravel(), self.bits.shape[1]
-        start = segment * width
-        step = 0
-        while len(left) and step < 255:
-            step += 1
-            places = _places(grams[left], step, width * 8)
-            hit = np.ones(len(left), np.uint8)
-            for p in places:
-                hit &= bits[start[left] + (p >> np.uint64(3)).astype(np.int64)] >> (p & np.uint64(7)).astype(np.uint8)
-            left = left[hit & 1 == 1]
-            level[left] = step
-        return level
-
-    def add_levels(self, spelled: Spelled, hashes: np.ndarray, levels: np.ndarray) -> None:
-        """Enters this part's levels: a row for each symbol, a column for each length of the n-grams that end there.
-
-        No n-gram ends at the mark before a word; the level of the whole word stands there.
-        """
-        for k, at, which, distinct in spelled.grams(ORDER):
-            levels[at, k - 1] |= self.levels(distinct)[which]
-        levels[spelled.first[:-1], 0] |= self.levels(word_keys(hashes))
+def levels_in(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Levels of distinct n-grams, by repeated membership probes; 0 for a miss at once."""
+    level, left, step = np.zeros(len(grams), np.uint8), np.arange(len(grams)), 0
+    while len(left) and step < 255:
+        step += 1
+        hit = np.ones(len(left), np.uint8)
+        for p in _places(grams[left], step, len(bits) * 8):
+            hit &= bits[(p >> np.uint64(3)).astype(np.int64)] >> (p & np.uint64(7)).astype(np.uint8)
+        left = left[hit & 1 == 1]
+        level[left] = step
+    return level
 
 
 @dataclass
@@ -151,15 +127,14 @@ class WordModel:
     words: int
     once: int  # words that occurred once
 
-    def word_scores(self, spelled: Spelled, levels: np.ndarray) -> np.ndarray:
-        """log10 of each distinct word's probability.
+    def word_scores(self, spelled: Spelled, levels: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """log10 of each distinct word's probability, whatever stands before it; ``known`` counts it in the training text.
 
         Words that are not in the training text share the part of words that occurred once, each by how likely
         its spelling is. Rare words are smoothed by their spelling too.
         """
         spelling = self.spelling_scores(spelled, levels)
         new = (self.once + 0.5) / (self.words + 0.5)
-        known = np.minimum(count_of(levels[spelled.first[:-1], 0]), self.words)
         listed = (1 - new) * (known + self.once * 10.0**spelling) / (self.words + self.once + 0.5)
         return np.where(known > 0, np.log10(np.maximum(listed, 1e-300)), np.log10(new) + spelling)
 
@@ -178,39 +153,76 @@ class WordModel:
         return sum_by_text(logs, spelled.first)
 
 
-def _block_counts(docs: DataFrame, text: str, held_out: str) -> DataFrame:
-    """(kind, _block, key, n, word): training counts of each block's distinct words (kind w) and n-grams (kind g)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of = defaultdict(list)
-        for batch in (part for b in batches for part in chunks(b, text)):
+def continued(shorter: np.ndarray, found: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """log10 of the probability of words after a context that occurred ``context`` times, ``found`` times with the word.
+
+    ``shorter`` is the same after a context of one word less.
+    """
+    seen = np.log10((found + PHRASE_PRIOR * 10.0**shorter).clip(1e-300) / (context + PHRASE_PRIOR))
+    return np.where(found > 0, seen, shorter + np.log10(PHRASE_PRIOR / (context + PHRASE_PRIOR)))
+
+
+class Block:
+    """The tokens of some texts, their distinct words in ascending order of hashes, and the keys of their n-grams."""
+
+    def __init__(self, rows: pa.Table, text: str) -> None:
+        places, kinds, letters, lengths, many = [], [], [], [], []
+        for batch in (part for b in rows.to_batches() for part in chunks(b, text)):
             words = find_words(*text_bytes(batch.column(text)), BLANK_SEPARATED)
-            taught = ~batch.column(held_out).to_numpy(zero_copy_only=False).astype(bool)
-            blocks = batch.column("_block").to_numpy()
-            many = np.diff(words.first)
-            for block in np.unique(blocks).tolist():
-                own = np.flatnonzero(np.repeat(blocks == block, many))
-                codes, distinct = pd.factorize(words.hashes[own])
-                n = np.bincount(codes, np.repeat(taught, many)[own], len(distinct)).astype(np.int64)
-                first = np.zeros(len(distinct), np.int64)
-                first[codes[::-1]] = own[::-1]
-                ends = int((taught & (blocks == block)).sum())
-                words_of[block].append((distinct, n, *_cut(words.mapped, words.begin[first], words.end[first]), ends))
-        while words_of:
-            block, parts = words_of.popitem()
-            distinct, where, codes = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
-            n = np.bincount(codes, np.concatenate([p[1] for p in parts]), len(distinct)).astype(np.int64)
-            letters = np.concatenate([*[p[2] for p in parts], np.array([END], np.uint8)])
-            length = np.concatenate([p[3] for p in parts])
-            ends = sum(p[4] for p in parts)
-            stop = np.cumsum(length)
-            spelled, each = _cut(letters, (stop - length)[where], stop[where])
-            words = _binary(np.append(spelled, np.uint8(END)), np.append(each, 1))
-            yield _rows("w", block, np.append(distinct.view(np.int64), END_HASH), np.append(n, ends), words)
-            used = n > 0
-            begin, end = (stop - length)[where][used], stop[where][used]
-            yield from _gram_rows(block, letters, np.append(begin, len(letters) - 1), np.append(end, len(letters)), np.append(n[used], ends))
-
-    return docs.mapInArrow(count, "kind string, _block int, key long, n long, word binary")
+            which, distinct = pd.factorize(words.hashes)
+            first = np.zeros(len(distinct), np.int64)
+            first[which[::-1]] = np.arange(len(which))[::-1]
+            spelled, length = _cut(words.mapped, words.begin[first], words.end[first])
+            places.append((which + sum(map(len, kinds))).astype(np.int32))
+            for held, part in zip((kinds, letters, lengths, many), (distinct, spelled, length, np.diff(words.first))):
+                held.append(part)
+        self.words, where, place = np.unique(np.concatenate([*kinds, np.array([END_HASH])]), return_index=True, return_inverse=True)
+        place = place.astype(np.int32)
+        self.letters, length = np.concatenate([*letters, np.array([END], np.uint8)]), np.concatenate([*lengths, [1]])
+        self.end = np.cumsum(length)[where]
+        self.begin = self.end - length[where]
+        size = np.concatenate(many)
+        self.first = np.concatenate(([0], np.cumsum(size + 1)))
+        self.token = np.full(self.first[-1], place[-1])
+        self.token[np.arange(size.sum()) + np.repeat(np.arange(len(size)), size)] = place[np.concatenate(places)]
+        tokens = self.words[self.token]
+        # The end of a text stands before the next one, and so before the first.
+        pairs = mixed(np.concatenate(([END_HASH], tokens[:-1])) * np.uint64(3) + tokens)
+        self.inner = np.ones(len(tokens), bool)
+        self.inner[self.first[:-1]] = False
+        inner = np.flatnonzero(self.inner)
+        self.phrases = pairs, mixed(pairs[inner - 1] * np.uint64(5) + tokens[inner])
+
+    def counts(self, taught: np.ndarray) -> np.ndarray:
+        """How often each word occurs in the texts that are ``taught``."""
+        return np.bincount(self.token[np.repeat(taught, np.diff(self.first))], minlength=len(self.words))
+
+    def spelled(self, words: slice) -> Spelled:
+        return Spelled(self.letters, self.begin[words], self.end[words])
+
+    def grams(self, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The ascending keys of all n-grams, their counts in the texts ``taught``, and where the pairs and triples stand among them."""
+        n, keys, counts, phrases = self.counts(taught), [], [], []
+        # In slices, which bounds the memory for the symbols of the words.
+        for i in range(0, len(n), WORDS_AT_ONCE):
+            spelled = self.spelled(slice(i, i + WORDS_AT_ONCE))
+            weight = np.repeat(n[i:i + WORDS_AT_ONCE], np.diff(spelled.first))
+            for _, at, which, distinct in spelled.grams(ORDER):
+                keys.append(mixed(distinct))
+                counts.append(np.bincount(which, weight[at], len(distinct)))
+        which, distinct = pd.factorize(np.concatenate(keys))
+        keys, counts = [distinct], [np.bincount(which, np.concatenate(counts), len(distinct))]
+        weight = np.repeat(taught, np.diff(self.first))
+        for found, used in zip(self.phrases, (weight, weight[self.inner])):
+            which, distinct = pd.factorize(found)
+            phrases.append((which + sum(map(len, keys))).astype(np.int32))
+            keys.append(distinct)
+            counts.append(np.bincount(which, used, len(distinct)))
+        joined = np.concatenate(keys)
+        order = np.argsort(joined)
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        return joined[order], np.concatenate(counts)[order].astype(np.int64), [place[p] for p in phrases]
 
 
 def _cut(letters: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -220,111 +232,53 @@ def _cut(letters: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.nd
     return letters[np.arange(stop[-1] if len(stop) else 0) + np.repeat(begin - stop + length, length)], length
 
 
-def _binary(letters: np.ndarray, length: np.ndarray) -> pa.Array:
-    """The words that stand one after another in ``letters``."""
-    offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(letters))])
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, those of equal weight side by side: most are zero and compress well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _rows(kind: str, block: int, keys: np.ndarray, n: np.ndarray, words: pa.Array | None = None) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.repeat(kind, len(keys)), pa.array(np.full(len(keys), block, np.int32)), pa.array(keys), pa.array(n),
-                                       pa.nulls(len(keys), pa.binary()) if words is None else words], names=["kind", "_block", "key", "n", "word"])
+def _unpacked(columns: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.frombuffer(c, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel() for c in columns])
 
 
-def _gram_rows(block: int, letters: np.ndarray, begin: np.ndarray, end: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-    spelled = Spelled(letters, begin, end)
-    weight = np.repeat(n, np.diff(spelled.first))
-    for _, at, which, distinct in spelled.grams(ORDER):
-        yield _rows("g", block, distinct.view(np.int64), np.bincount(which, weight[at], len(distinct)).astype(np.int64))
+def _ask(blocks: DataFrame, text: str, held_out: str, segments: int) -> DataFrame:
+    """One row for each block and segment: the block's words and n-grams there with their training counts."""
+    def ask(rows: pa.Table) -> pa.Table:
+        block, taught = Block(rows, text), ~rows.column(held_out).to_numpy().astype(bool)
+        n, (keys, counts, _) = block.counts(taught), block.grams(taught)
+        symbols = int((n * (block.end - block.begin + 1)).sum())
+        cuts = [np.searchsorted(segment_of(k, segments), np.arange(segments + 1)).tolist() for k in (block.words, keys)]
+        # A segment tells its n-grams apart by the lower half of their keys, far more surely than the filter does.
+        short, number, out = keys.astype(np.uint32), rows.column("_block")[0].as_py(), []
+        for s, (a, b, c, d) in enumerate(zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])):
+            if b > a or d > c:
+                out.append((s, number, block.words[a:b].tobytes(), _packed(n[a:b]), short[c:d].tobytes(), _packed(counts[c:d]), 0 if out else symbols))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
 
+    names = ["_segment", "_block", "words", "n", "grams", "counts", "symbols"]
+    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4, pa.int64()]
+    return blocks.groupBy("_block").applyInArrow(ask, "_segment int, _block int, words binary, n binary, grams binary, counts binary, symbols long")
 
-def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """The rows in tables of about ``size`` bytes."""
-    held, held_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        held_bytes += batch.nbytes
-        if held_bytes >= size:
-            yield pa.Table.from_batches(held)
-            held, held_bytes = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
 
+def _answer(asked: DataFrame) -> DataFrame:
+    """For each row of ``asked`` the exact counts of its words and the levels of its n-grams; a segment's first row has its totals."""
+    def answer(rows: pa.Table) -> pa.Table:
+        columns = {c: rows.column(c).to_pylist() for c in ("words", "n", "grams", "counts")}
+        which, words = pd.factorize(np.frombuffer(b"".join(columns["words"]), np.uint64))
+        n = np.bincount(which, _unpacked(columns["n"]), len(words)).astype(np.int64)
+        asked, grams = pd.factorize(np.frombuffer(b"".join(columns["grams"]), np.uint32))
+        counts = np.bincount(asked, _unpacked(columns["counts"]), len(grams)).astype(np.int64)
+        grams = grams.astype(np.uint64)
+        levels = levels_in(fill_segment(grams[counts > 0], counts[counts > 0]), grams)[asked]
+        each = [np.cumsum([len(c) // size for c in columns[name]])[:-1] for name, size in (("words", 8), ("grams", 4))]
+        totals = [int(n.sum()), int((n > 0).sum()), int((n == 1).sum()), sum(rows.column("symbols").to_pylist())]
+        return pa.table([rows.column("_segment"), rows.column("_block"), pa.array(map(_packed, np.split(n[which], each[0])), pa.binary()),
+                         pa.array([part.tobytes() for part in np.split(levels, each[1])], pa.binary()),
+                         *[pa.array([t] + [0] * (rows.num_rows - 1), pa.int64()) for t in totals]],
+                        names=["_segment", "_block", "n", "levels", "tokens", "distinct", "once", "symbols"])
 
-def build_filter(grams: DataFrame, most_bits: int) -> tuple[int, int, Callable[[int], FilterPart]]:
-    """The filter of (key, n): its predicted bytes, the number of its parts, and a function that fetches a part.
-
-    Each segment is filled by one task. No part has more than about ``most_bits``.
-    """
-    levels = F.rint(F.ln(F.greatest("n", F.lit(1))) / log(LEVEL)) + 1
-    used = grams.where("n > 0")
-    keys, symbols = used.agg(F.sum(levels), F.sum(F.when(F.shiftright("key", 56) == 1, F.col("n")))).first()
-    size = int(keys or 0) * BITS_PER_KEY
-    parts = max(1, ceil(size / most_bits))
-    segments = parts * SEGMENTS
-    bits = 8 * ceil(max(64, size / segments) / 8)
-
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = rows["key"].to_numpy(np.int64).view(np.uint64)
-        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [fill_segment(keys, rows["n"].to_numpy(), bits)]})
-
-    @F.pandas_udf("int")
-    def segment(keys: pd.Series) -> pd.Series:
-        return pd.Series(segment_of(keys.to_numpy(np.int64).view(np.uint64), segments).astype(np.int32))
-
-    filled = stored(used.withColumn("segment", segment("key")).groupBy("segment").applyInPandas(fill, "segment int, bits binary"), "filter")
-
-    def fetch(part: int) -> FilterPart:
-        first = part * SEGMENTS
-        packed = np.zeros((SEGMENTS, bits // 8), np.uint8)
-        for r in filled.where(F.col("segment").between(first, first + SEGMENTS - 1)).toLocalIterator():
-            packed[r["segment"] - first] = np.frombuffer(bytes(r["bits"]), np.uint8)
-        return FilterPart(packed, first, segments)
-
-    return symbols or 0, parts, fetch
-
-
-def _word_scores(words: DataFrame, grams: DataFrame, tokens: int, once: int, most_bits: int) -> DataFrame:
-    """(_block, key, n, score) for (_block, key, n, word). Each part of the filter takes one scan; the last one scores."""
-    symbols, parts, fetch = build_filter(grams, most_bits)
-    model = WordModel(symbols, tokens, once)
-
-    def scan(words: DataFrame, held: Broadcast, last: bool) -> DataFrame:
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _gathered(batches, SCORED_BYTES):
-                which, keys = pd.factorize(rows.column("key").to_numpy())
-                first = np.zeros(len(keys), np.int64)
-                first[which[::-1]] = np.arange(len(which))[::-1]
-                scores, found = [np.zeros(0)], []
-                # In slices, which bounds the memory for their n-grams.
-                for i in range(0, len(keys), WORDS_AT_ONCE):
-                    asked = rows.take(pa.array(first[i:i + WORDS_AT_ONCE]))
-                    letters, offsets = text_bytes(asked.column("word").combine_chunks())
-                    spelled = Spelled(letters, offsets[:-1], offsets[1:])
-                    levels = np.zeros((len(spelled.data), ORDER), np.uint8)
-                    if "levels" in rows.column_names:
-                        levels |= text_bytes(asked.column("levels").combine_chunks())[0].reshape(levels.shape)
-                    held.value.add_levels(spelled, keys[i:i + WORDS_AT_ONCE].view(np.uint64), levels)
-                    if last:
-                        scores.append(model.word_scores(spelled, levels))
-                    else:
-                        found.append(_binary(levels.ravel(), np.diff(spelled.first) * ORDER))
-                kept = rows.select(["_block", "key", "n"])
-                if last:
-                    yield from kept.append_column("score", pa.array(np.concatenate(scores)[which])).to_batches()
-                elif found:
-                    yield from kept.append_column("word", rows.column("word")).append_column(
-                        "levels", pa.chunked_array(found).take(pa.array(which))).to_batches()
-
-        return words.mapInArrow(ask, "_block int, key long, n long, " + ("score double" if last else "word binary, levels binary"))
-
-    for part in range(parts):
-        held = words.sparkSession.sparkContext.broadcast(fetch(part))
-        words = scan(words, held, part == parts - 1)
-        if part < parts - 1:
-            words = stored(words, "word-levels")
-            held.destroy()
-    return words
+    return asked.groupBy("_segment").applyInArrow(
+        answer, "_segment int, _block int, n binary, levels binary, tokens long, distinct long, once long, symbols long")
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out", row_id: str = "doc_id", text: str = "text",
@@ -333,44 +287,48 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", row_id: str = "doc_
 
     The model learns from the rows where ``held_out`` is false. Tokens are
     lower-cased words and one end per text. ``score`` is the filter model's
-    log10 probability of the text; ``base_score`` that of exact word counts with
-    half a count added. NULL and empty texts are their end alone. Repeated rows
-    count and are scored each. Without training text, both scores come from the
-    smoothing alone. A filter of more than ``most_bits`` is asked in several
-    scans; nothing is left out of it. Columns of ``docs`` with the added names are replaced.
+    log10 probability of the text, each word after the two before it;
+    ``base_score`` that of exact word counts with half a count added. NULL and
+    empty texts are their end alone. Repeated rows count and are scored each.
+    Without training text, both scores come from the smoothing alone. The filter
+    has as many segments of about ``most_bits`` as it needs; nothing is left out
+    of it. Columns of ``docs`` with the added names are replaced.
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = without(docs, *added)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = in_blocks(docs, row_id, text, BLOCK_BYTES)
-    counted = stored(_block_counts(blocks.select(text, held_out, "_block"), text, held_out), "block-counts")
-    by_word = Window.partitionBy("key")
-    words = stored(counted.where("kind = 'w'").select(
-        "_block", "key", "word", F.sum("n").over(by_word).alias("n"), (F.row_number().over(by_word.orderBy("_block")) == 1).alias("first")), "word-counts")
-    taught = words.where("first AND n > 0")
-    total = taught.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    tokens, distinct, once = total[0] or 0, total[1], total[2]
-    whole = F.col("key").bitwiseAND(F.lit((1 << 56) - 1)).bitwiseOR(F.lit(WORD << 56))
-    grams = stored(counted.where("kind = 'g'").groupBy("key").agg(F.sum("n").alias("n")).union(taught.select(whole.alias("key"), "n")), "gram-counts")
-    # The window left a word's rows side by side, so the model is asked for each word once, not once a block.
-    scored = _word_scores(words.select("_block", "key", "n", "word"), grams, tokens, once, most_bits)
+    asked = _ask(blocks.select(text, held_out, "_block"), text, held_out, 1 + size * BITS_PER_BYTE // most_bits)
+    answers = stored(_answer(asked), "answers")
+    tokens, distinct, once, symbols = (v or 0 for v in answers.agg(*[F.sum(c) for c in ("tokens", "distinct", "once", "symbols")]).first())
+    model = WordModel(symbols, tokens, once)
     kept = [c for c in docs.columns if c != text]
     schema = docs.select(*[F.col(f"`{c}`") for c in kept], *[F.lit(0).cast("long").alias(c) for c in added[:3]],
                          *[F.lit(0.0).alias(c) for c in added[3:]]).schema
 
-    def score(rows: pa.Table, table: pa.Table) -> pa.Table:
-        keys, n, model = (table.column(c).to_numpy() for c in ("key", "n", "score"))
-        order = np.argsort(keys)
-        keys, n, model = keys[order], n[order], model[order]
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block, answers = Block(rows, text), answers.sort_by("_segment")
+        n = _unpacked(answers.column("n").to_pylist())
+        levels = np.frombuffer(b"".join(answers.column("levels").to_pylist()), np.uint8)
+        keys, _, (pairs, triples) = block.grams(np.zeros(rows.num_rows, bool))
+        words = []
+        # In slices, which bounds the memory for their n-grams.
+        for i in range(0, len(n), WORDS_AT_ONCE):
+            spelled = block.spelled(slice(i, i + WORDS_AT_ONCE))
+            found = np.zeros((len(spelled.data), ORDER), np.uint8)
+            for k, at, which, grams in spelled.grams(ORDER):
+                found[at, k - 1] = levels[np.searchsorted(keys, mixed(grams))][which]
+            words.append(model.word_scores(spelled, found, n[i:i + WORDS_AT_ONCE]))
+        known = n[block.token]
+        before = np.concatenate((n[block.words == END_HASH], known[:-1]))
+        pair = np.minimum(count_of(levels[pairs]), np.minimum(before, known))
+        logs = continued(np.concatenate(words)[block.token], pair, before)
+        inner = np.flatnonzero(block.inner)
+        triple = np.minimum(count_of(levels[triples]), np.minimum(pair[inner - 1], pair[inner]))
+        logs[inner] = continued(logs[inner], triple, pair[inner - 1])
         base = np.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        at_end = np.searchsorted(keys, END_HASH)
-        parts = []
-        for batch in (part for b in rows.to_batches() for part in chunks(b, text)):
-            words = find_words(*text_bytes(batch.column(text)), BLANK_SEPARATED)
-            which, found = pd.factorize(words.hashes.view(np.int64))
-            places, first = np.searchsorted(keys, found)[which], words.first
-            columns = [np.diff(first) + 1, sum_by_text(n[places] > 0, first) + int(n[at_end] > 0), np.full(batch.num_rows, tokens),
-                       sum_by_text(base[places], first) + base[at_end], sum_by_text(model[places], first) + model[at_end]]
-            parts.append(pa.table([*batch.select(kept).columns, *map(pa.array, columns)], names=[*kept, *added]))
-        return pa.concat_tables(parts)
-
-    return blocks.groupBy("_block").cogroup(scored.groupBy("_block")).applyInArrow(score, schema)
+        columns = [np.diff(block.first), sum_by_text(known > 0, block.first), np.full(rows.num_rows, tokens),
+                   sum_by_text(base[block.token], block.first), sum_by_text(logs, block.first)]
+        return pa.table([*rows.select(kept).columns, *map(pa.array, columns)], names=[*kept, *added])
+
+    return blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(score, schema)

@@ -217,6 +217,14 @@ def test_random_strings_score_below_prose(spark):
     assert scored[100] > scored[102] > scored[101]
 
 
+def test_word_order_counts(spark):
+    """A known sentence is likelier than its words in another order, and new text of known phrases likelier than by its words alone."""
+    rows = [(i, f"{PASSAGE} number{i}", False) for i in range(30)] + [(100, PASSAGE, True), (101, " ".join(reversed(PASSAGE.split())), True)]
+    scored = {r.doc_id: r for r in bloom_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert scored[100].base_score == pytest.approx(scored[101].base_score)
+    assert scored[100].score > scored[101].score + 1 and scored[100].score > scored[100].base_score
+
+
 def test_surrogates_keep_format_and_identity(spark):
     """The people, numbers and addresses are made up."""
     text = "Mr. John Smith (js@mail.example.org, +1 (212) 555-0100) and 10.1.2.3"
