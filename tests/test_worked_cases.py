@@ -13,6 +13,7 @@ from givingpanels.functions.columns import (classify_occupation, format_fixed, n
 from givingpanels.operators import describe, geo, matrix, regression
 from givingpanels.plans import donor_panels as dp
 from givingpanels.plans import exposure, recipients, survey
+from givingpanels.plans import ideology
 from givingpanels.plans.ideology import reciprocal_scaling
 from givingpanels.sources import estimate_files
 
@@ -332,3 +333,24 @@ def test_ideology_scaling_separates_two_camps(spark):
     longer = {(r.entity, r.matrix_index): r.score for r in reciprocal_scaling(cells, parties, tolerance=1e-6).collect()}
     assert all(abs(longer[r.entity, r.matrix_index] - r.score) < 0.05 for r in out)
     assert not any(r.settled for r in reciprocal_scaling(cells, parties, most_rounds=1).collect())
+
+
+def test_ideology_rounds_stay_narrow_and_match_a_dense_solution(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    m = np.where(rng.random((60, 14)) < 0.4, rng.integers(10, 500, (60, 14)), 0).astype(float)
+    m[:, 0] += 5
+    m[0] += 1
+    cells = spark.createDataFrame([(int(d), int(r), float(m[d, r])) for d, r in zip(*np.nonzero(m))],
+                                  "matrix_row long, matrix_col long, amount double")
+    widths, cut = [], ideology.cut_lineage
+    monkeypatch.setattr(ideology, "cut_lineage", lambda df: widths.append(len(df.columns)) or cut(df))
+    parties = spark.createDataFrame([], "matrix_col long, recipient_party string")
+    out = reciprocal_scaling(cells, parties, tolerance=1e-6).collect()
+    assert len(widths) > 8 and max(widths) <= 6
+    dollars = m.sum(0)
+    scaled = m / np.sqrt(m.sum(1))[:, None] / np.sqrt(dollars)
+    axis = np.linalg.eigh(scaled.T @ scaled)[1][:, -2] / np.sqrt(dollars / dollars.sum())
+    ours = {(r.entity, r.matrix_index): r.score for r in out}
+    sign = np.sign(axis[3] * ours["recipient", 3])
+    assert all(math.isclose(ours["recipient", r], sign * axis[r], abs_tol=1e-5) for r in range(14))
+    assert all(math.isclose(ours["donor", d], sign * (m[d] @ axis) / m[d].sum(), abs_tol=1e-5) for d in range(60))
