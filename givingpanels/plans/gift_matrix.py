@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from givingpanels.operators.matrix import check_alignment
 from givingpanels.operators.numbering import number_keys
-from givingpanels.session import cut_lineage
+from givingpanels.session import scratch_path
 from givingpanels.sources.files import write_parquet
 
 # Of a donor's (or recipient's) gifts, the last one describes the donor; the id settles ties.
@@ -18,34 +18,35 @@ DONOR = ["contributor_type", "contributor_zipcode", "contributor_state", "contri
 RECIPIENT = ["candidate_cfscore", "recipient_party", "seat"]
 
 
-def matrix_cells(latest: DataFrame) -> DataFrame:
-    """One row per donor, recipient and cycle with the net amount, the number of gifts and both indices.
-
-    ``latest`` holds each transaction's latest filing. Gifts without donor, recipient or amount have no cell; refunds
-    are subtracted, and cells that net to zero or less stay. Also keeps what the last gift says of donor and recipient.
-    """
-    gifts = latest.where("cid IS NOT NULL AND rid IS NOT NULL AND amount IS NOT NULL")
-    # The hot committee's gifts are summed before the shuffle.
-    cells = cut_lineage(gifts.groupBy("cid", "rid", "cycle").agg(
-        F.sum("amount").alias("amount"), F.count("*").alias("n_gifts"),
-        F.max(F.struct(*RECENT, *DONOR)).alias("donor"), F.max(F.struct(*RECENT, *RECIPIENT)).alias("recipient")))
-    rows, cols = number_keys(cells, ["cid"], "matrix_row"), number_keys(cells, ["cycle", "rid"], "matrix_col")
-    return cells.join(rows, "cid").join(cols, ["cycle", "rid"])
+def _kept(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back; Parquet takes a fraction of a checkpoint's room."""
+    path = scratch_path(df.sparkSession, label)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_matrix(latest: DataFrame, folder: str) -> dict[str, int]:
     """Writes matrix_cells, contributors and recipient_cycles to ``folder``, as the panel jobs read them.
 
+    ``latest`` holds each transaction's latest filing. A cell has the net amount and number of a donor's gifts to a
+    recipient in a cycle. Gifts without donor, recipient or amount have no cell; refunds are subtracted, and cells that
+    net to zero or less stay. What gifts say of donors and recipients is gathered apart from the cells, which are many.
+
     Returns the counts of the alignment check; a matrix that does not fit its tables is an error.
     """
-    cells = cut_lineage(matrix_cells(latest))
+    gifts = _kept(latest.where("cid IS NOT NULL AND rid IS NOT NULL AND amount IS NOT NULL").select(
+        "cid", "rid", "cycle", "amount", *RECENT, *DONOR, *RECIPIENT), "gifts")
+    # The hot committee's gifts are summed before the shuffle.
+    cells = _kept(gifts.groupBy("cid", "rid", "cycle").agg(F.sum("amount").alias("amount"), F.count("*").alias("n_gifts")), "cells")
+    rows, cols = number_keys(cells, ["cid"], "matrix_row"), number_keys(cells, ["cycle", "rid"], "matrix_col")
     paths = {name: os.path.join(folder, f"{name}.parquet") for name in ("matrix_cells", "contributors", "recipient_cycles")}
-    write_parquet(cells.select("matrix_row", "matrix_col", "cid", "rid", "cycle", "amount", "n_gifts"), paths["matrix_cells"])
-    donors = cells.groupBy("matrix_row", "cid").agg(F.max("donor").alias("donor"))
+    write_parquet(cells.join(rows, "cid").join(cols, ["cycle", "rid"]).select(
+        "matrix_row", "matrix_col", "cid", "rid", "cycle", "amount", "n_gifts"), paths["matrix_cells"])
+    donors = gifts.groupBy("cid").agg(F.max(F.struct(*RECENT, *DONOR)).alias("donor")).join(rows, "cid")
     write_parquet(donors.select("matrix_row", "cid", "donor.contributor_type", *[
         F.col(f"donor.{c}").alias(f"most_recent_{c}") for c in DONOR[1:]], F.lit(None).cast("double").alias("contributor_cfscore")),
         paths["contributors"])
-    recipients = cells.groupBy("matrix_col", "cycle", "rid").agg(F.max("recipient").alias("recipient"))
+    recipients = gifts.groupBy("cycle", "rid").agg(F.max(F.struct(*RECENT, *RECIPIENT)).alias("recipient")).join(cols, ["cycle", "rid"])
     write_parquet(recipients.select("matrix_col", "cycle", F.col("recipient.candidate_cfscore").alias("recipient_cfscore"),
                                     F.col("recipient.recipient_party").alias("party"), "recipient.seat", "rid"), paths["recipient_cycles"])
     report = check_alignment(*[latest.sparkSession.read.parquet(p) for p in paths.values()]).first().asDict()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,8 +13,8 @@ from givingpanels.functions.columns import (classify_occupation, format_fixed, n
                                             recode_party)
 from givingpanels.operators import describe, geo, matrix, regression
 from givingpanels.plans import donor_panels as dp
-from givingpanels.plans import exposure, recipients, survey
-from givingpanels.plans import ideology
+from givingpanels.plans import exposure, ideology, recipients, survey
+from givingpanels.plans.gift_matrix import write_matrix
 from givingpanels.plans.ideology import reciprocal_scaling
 from givingpanels.sources import estimate_files
 
@@ -354,3 +355,25 @@ def test_ideology_rounds_stay_narrow_and_match_a_dense_solution(spark, monkeypat
     sign = np.sign(axis[3] * ours["recipient", 3])
     assert all(math.isclose(ours["recipient", r], sign * axis[r], abs_tol=1e-5) for r in range(14))
     assert all(math.isclose(ours["donor", d], sign * (m[d] @ axis) / m[d].sum(), abs_tol=1e-5) for d in range(60))
+
+
+def test_matrix_build_keeps_the_texts_of_gifts_once(spark, tmp_path):
+    """Made-up gifts with long, random occupations: no later step stores these again."""
+    rng = np.random.default_rng(3)
+    said = [rng.bytes(4000).hex() for _ in range(300)]
+    gifts = spark.createDataFrame(
+        [(i % 100, f"r{i % 7}", 2010 + 2 * (i % 2), 10.0 + i, f"t{i:03d}", said[i]) for i in range(300)],
+        "cid long, rid string, cycle int, amount double, transaction_id string, contributor_occupation string").selectExpr(
+        "*", "DATE'2010-01-01' AS date", "TIMESTAMP'2010-02-01 00:00:00' AS filed_at", "'I' AS contributor_type",
+        "'10001' AS contributor_zipcode", "'NY' AS contributor_state", "0.5D AS candidate_cfscore", "'100' AS recipient_party",
+        "'federal:house' AS seat")
+    root = spark.conf.get("spark.checkpoint.dir")
+    held = lambda: sum(f.stat().st_size for f in Path(root).rglob("*") if f.is_file())
+    before = held()
+    assert write_matrix(gifts, str(tmp_path))["aligned"]
+    assert held() - before < 1.2 * sum(map(len, said))
+    donors = {r.cid: r for r in spark.read.parquet(str(tmp_path / "contributors.parquet")).collect()}
+    assert len(donors) == 100 and all(donors[c].most_recent_contributor_occupation == said[200 + c] for c in donors)
+    assert [donors[c].matrix_row for c in range(100)] == list(range(1, 101))
+    cells = spark.read.parquet(str(tmp_path / "matrix_cells.parquet"))
+    assert cells.agg({"amount": "sum"}).first()[0] == sum(10.0 + i for i in range(300))
