@@ -95,6 +95,11 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
+def in_segments(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The segment in the upper half and the lower half of the key: ascending, they ascend within each segment too."""
+    return segment_of(keys, segments).astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
 def fill_segment(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The packed bits of a segment that holds ``grams``."""
     levels = level_of(counts)
@@ -200,8 +205,8 @@ class Block:
     def spelled(self, words: slice) -> Spelled:
         return Spelled(self.letters, self.begin[words], self.end[words])
 
-    def grams(self, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """The ascending keys of all n-grams, their counts in the texts ``taught``, and where the pairs and triples stand among them."""
+    def grams(self, taught: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The ascending keys ``in_segments`` of all n-grams, their counts in the texts ``taught``, and where the pairs and triples stand among them."""
         n, keys, counts, phrases = self.counts(taught), [], [], []
         # In slices, which bounds the memory for the symbols of the words.
         for i in range(0, len(n), WORDS_AT_ONCE):
@@ -211,18 +216,25 @@ class Block:
                 keys.append(mixed(distinct))
                 counts.append(np.bincount(which, weight[at], len(distinct)))
         which, distinct = pd.factorize(np.concatenate(keys))
-        keys, counts = [distinct], [np.bincount(which, np.concatenate(counts), len(distinct))]
+        keys, counts = [distinct], [np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int32)]
         weight = np.repeat(taught, np.diff(self.first))
         for found, used in zip(self.phrases, (weight, weight[self.inner])):
             which, distinct = pd.factorize(found)
             phrases.append((which + sum(map(len, keys))).astype(np.int32))
             keys.append(distinct)
-            counts.append(np.bincount(which, used, len(distinct)))
+            counts.append(np.bincount(which, used, len(distinct)).astype(np.int32))
+        # Each array goes as soon as the next one is made: together they are most of a task's memory.
+        for i, part in enumerate(keys):
+            keys[i] = in_segments(part, segments)
         joined = np.concatenate(keys)
+        del keys, part, distinct, which, found, used, weight
         order = np.argsort(joined)
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
-        return joined[order], np.concatenate(counts)[order].astype(np.int64), [place[p] for p in phrases]
+        joined = joined[order]
+        counts = np.concatenate(counts)[order]
+        del order
+        return joined, counts, [place[p] for p in phrases]
 
 
 def _cut(letters: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,18 +253,29 @@ def _unpacked(columns: list[bytes]) -> np.ndarray:
     return np.concatenate([np.frombuffer(c, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel() for c in columns])
 
 
+def _steps(ascending: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as the steps between them, packed like ``_packed``: the upper bytes are mostly zero."""
+    return np.diff(ascending, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_steps(column: bytes) -> np.ndarray:
+    return np.frombuffer(column, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().cumsum(dtype=np.uint32)
+
+
 def _ask(blocks: DataFrame, text: str, held_out: str, segments: int) -> DataFrame:
     """One row for each block and segment: the block's words and n-grams there with their training counts."""
     def ask(rows: pa.Table) -> pa.Table:
         block, taught = Block(rows, text), ~rows.column(held_out).to_numpy().astype(bool)
-        n, (keys, counts, _) = block.counts(taught), block.grams(taught)
+        n, (keys, counts, _) = block.counts(taught), block.grams(taught, segments)
         symbols = int((n * (block.end - block.begin + 1)).sum())
-        cuts = [np.searchsorted(segment_of(k, segments), np.arange(segments + 1)).tolist() for k in (block.words, keys)]
+        each = np.arange(segments + 1)
+        cuts = [np.searchsorted(segment_of(block.words, segments), each).tolist(),
+                np.searchsorted(keys, each.astype(np.uint64) << np.uint64(32)).tolist()]
         # A segment tells its n-grams apart by the lower half of their keys, far more surely than the filter does.
         short, number, out = keys.astype(np.uint32), rows.column("_block")[0].as_py(), []
         for s, (a, b, c, d) in enumerate(zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])):
             if b > a or d > c:
-                out.append((s, number, block.words[a:b].tobytes(), _packed(n[a:b]), short[c:d].tobytes(), _packed(counts[c:d]), 0 if out else symbols))
+                out.append((s, number, block.words[a:b].tobytes(), _packed(n[a:b]), _steps(short[c:d]), _packed(counts[c:d]), 0 if out else symbols))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
 
     names = ["_segment", "_block", "words", "n", "grams", "counts", "symbols"]
@@ -266,10 +289,12 @@ def _answer(asked: DataFrame) -> DataFrame:
         columns = {c: rows.column(c).to_pylist() for c in ("words", "n", "grams", "counts")}
         which, words = pd.factorize(np.frombuffer(b"".join(columns["words"]), np.uint64))
         n = np.bincount(which, _unpacked(columns["n"]), len(words)).astype(np.int64)
-        asked, grams = pd.factorize(np.frombuffer(b"".join(columns["grams"]), np.uint32))
+        asked, grams = pd.factorize(np.concatenate([_from_steps(c) for c in columns["grams"]]))
         counts = np.bincount(asked, _unpacked(columns["counts"]), len(grams)).astype(np.int64)
         grams = grams.astype(np.uint64)
-        levels = levels_in(fill_segment(grams[counts > 0], counts[counts > 0]), grams)[asked]
+        bits = fill_segment(grams[counts > 0], counts[counts > 0])
+        # In slices, which bounds the memory for the places of their bits.
+        levels = np.concatenate([levels_in(bits, grams[at:at + (1 << 18)]) for at in range(0, max(1, len(grams)), 1 << 18)])[asked]
         each = [np.cumsum([len(c) // size for c in columns[name]])[:-1] for name, size in (("words", 8), ("grams", 4))]
         totals = [int(n.sum()), int((n > 0).sum()), int((n == 1).sum()), sum(rows.column("symbols").to_pylist())]
         return pa.table([rows.column("_segment"), rows.column("_block"), pa.array(map(_packed, np.split(n[which], each[0])), pa.binary()),
@@ -298,7 +323,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", row_id: str = "doc_
     docs = without(docs, *added)
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = in_blocks(docs, row_id, text, BLOCK_BYTES)
-    asked = _ask(blocks.select(text, held_out, "_block"), text, held_out, 1 + size * BITS_PER_BYTE // most_bits)
+    segments = 1 + size * BITS_PER_BYTE // most_bits
+    asked = _ask(blocks.select(text, held_out, "_block"), text, held_out, segments)
     answers = stored(_answer(asked), "answers")
     tokens, distinct, once, symbols = (v or 0 for v in answers.agg(*[F.sum(c) for c in ("tokens", "distinct", "once", "symbols")]).first())
     model = WordModel(symbols, tokens, once)
@@ -310,14 +336,14 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", row_id: str = "doc_
         block, answers = Block(rows, text), answers.sort_by("_segment")
         n = _unpacked(answers.column("n").to_pylist())
         levels = np.frombuffer(b"".join(answers.column("levels").to_pylist()), np.uint8)
-        keys, _, (pairs, triples) = block.grams(np.zeros(rows.num_rows, bool))
+        keys, (pairs, triples) = block.grams(np.zeros(rows.num_rows, bool), segments)[::2]
         words = []
         # In slices, which bounds the memory for their n-grams.
         for i in range(0, len(n), WORDS_AT_ONCE):
             spelled = block.spelled(slice(i, i + WORDS_AT_ONCE))
             found = np.zeros((len(spelled.data), ORDER), np.uint8)
             for k, at, which, grams in spelled.grams(ORDER):
-                found[at, k - 1] = levels[np.searchsorted(keys, mixed(grams))][which]
+                found[at, k - 1] = levels[np.searchsorted(keys, in_segments(mixed(grams), segments))][which]
             words.append(model.word_scores(spelled, found, n[i:i + WORDS_AT_ONCE]))
         known = n[block.token]
         before = np.concatenate((n[block.words == END_HASH], known[:-1]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -189,6 +190,18 @@ def test_quality_rejects_text_unlike_trusted(spark, docs):
     assert all(r.accepted for r in judged if r.doc_id is not None and r.doc_id in (40, 41))
 
 
+def test_language_model_asks_for_ngrams_in_less_than_their_keys(spark):
+    """Texts of made-up words, nearly all of them distinct: 32 random bits for each n-gram would not compress."""
+    rng = np.random.default_rng(2)
+    rows = [(0, False, " ".join(rng.bytes(5).hex() for _ in range(2000))) for _ in range(10)]
+    asked = bloom_lm._ask(spark.createDataFrame(rows, "_block int, held_out boolean, text string"), "text", "held_out", 4).collect()
+    assert sorted(r._segment for r in asked) == [0, 1, 2, 3]
+    grams = sum(len(r.counts) // 8 for r in asked)
+    assert grams > 60_000 and sum(len(zlib.compress(r.grams, 1)) for r in asked) < 3.2 * grams
+    numbers = np.array([0, 0, 7, 1 << 20, (1 << 32) - 1], np.uint32)
+    assert (bloom_lm._from_steps(bloom_lm._steps(numbers)) == numbers).all()
+
+
 def test_base_score_is_exact(docs):
     asked = docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False)))
     tokens = [(r.doc_id, r.held_out, [*BLANKS.findall(low(r.text)), None]) for r in asked.collect()]
