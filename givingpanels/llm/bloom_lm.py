@@ -35,7 +35,7 @@ PROBES = 4
 BITS_PER_KEY = 10
 BITS_PER_BYTE = 5  # of the filter for a byte of text, roughly
 MOST_BITS = 1 << 25  # in a segment of the filter, roughly
-WORDS_AT_ONCE = 100_000
+SYMBOLS_AT_ONCE = 1 << 19  # of distinct words, whose n-grams are looked at together
 BLOCK_BYTES = 8 << 20  # a block's distinct words and n-grams are held in memory
 # Marks that are not bytes of UTF-8: before a word, after it, and the word that ends a text.
 START, STOP, END = 0xFD, 0xFE, 0xFC
@@ -100,14 +100,26 @@ def in_segments(keys: np.ndarray, segments: int) -> np.ndarray:
     return segment_of(keys, segments).astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the distinct keys each one is, and these in ascending order. Takes less memory than a hash table."""
+    order = np.argsort(keys)
+    ascending = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=new[1:])
+    which = np.empty(len(keys), np.int32)
+    which[order] = np.cumsum(new, dtype=np.int32) - 1
+    return which, ascending[new]
+
+
 def fill_segment(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The packed bits of a segment that holds ``grams``."""
     levels = level_of(counts)
-    keys = np.repeat(grams, levels)
-    steps = np.arange(len(keys)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-    bits = np.zeros(8 * ceil(max(64, len(keys) * BITS_PER_KEY) / 8), bool)
-    for at in range(0, len(keys), 1 << 18):
-        bits[_places(keys[at:at + (1 << 18)], steps[at:at + (1 << 18)], len(bits))] = True
+    bits = np.zeros(8 * ceil(max(64, int(levels.sum()) * BITS_PER_KEY) / 8), bool)
+    # In slices, which bounds the memory for the keys and the places of their bits.
+    for at in range(0, len(grams), 1 << 16):
+        part = levels[at:at + (1 << 16)]
+        steps = np.arange(part.sum()) - np.repeat(np.cumsum(part) - part, part) + 1
+        bits[_places(np.repeat(grams[at:at + (1 << 16)], part), steps, len(bits))] = True
     return np.packbits(bits, bitorder="little")
 
 
@@ -190,51 +202,59 @@ class Block:
         self.first = np.concatenate(([0], np.cumsum(size + 1)))
         self.token = np.full(self.first[-1], place[-1])
         self.token[np.arange(size.sum()) + np.repeat(np.arange(len(size)), size)] = place[np.concatenate(places)]
-        tokens = self.words[self.token]
-        # The end of a text stands before the next one, and so before the first.
-        pairs = mixed(np.concatenate(([END_HASH], tokens[:-1])) * np.uint64(3) + tokens)
-        self.inner = np.ones(len(tokens), bool)
+        self.inner = np.ones(len(self.token), bool)
         self.inner[self.first[:-1]] = False
-        inner = np.flatnonzero(self.inner)
-        self.phrases = pairs, mixed(pairs[inner - 1] * np.uint64(5) + tokens[inner])
 
     def counts(self, taught: np.ndarray) -> np.ndarray:
         """How often each word occurs in the texts that are ``taught``."""
         return np.bincount(self.token[np.repeat(taught, np.diff(self.first))], minlength=len(self.words))
 
-    def spelled(self, words: slice) -> Spelled:
-        return Spelled(self.letters, self.begin[words], self.end[words])
+    def phrases(self, size: int) -> np.ndarray:
+        """The pairs of words (size 2) that end at each token, or the triples (size 3) that end at each ``inner`` one."""
+        tokens = self.words[self.token]
+        # The end of a text stands before the next one, and so before the first.
+        pairs = mixed(np.concatenate(([END_HASH], tokens[:-1])) * np.uint64(3) + tokens)
+        return pairs if size == 2 else mixed(pairs[:-1][self.inner[1:]] * np.uint64(5) + tokens[self.inner])
+
+    def spelled(self) -> Iterator[tuple[slice, Spelled]]:
+        """The words in slices of about SYMBOLS_AT_ONCE (or one longer word), which bounds the memory for their symbols."""
+        ends, first = np.cumsum(self.end - self.begin + 2), 0
+        while first < len(ends):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + SYMBOLS_AT_ONCE, "right")))
+            yield slice(first, last), Spelled(self.letters, self.begin[first:last], self.end[first:last])
+            first = last
 
     def grams(self, taught: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """The ascending keys ``in_segments`` of all n-grams, their counts in the texts ``taught``, and where the pairs and triples stand among them."""
-        n, keys, counts, phrases = self.counts(taught), [], [], []
-        # In slices, which bounds the memory for the symbols of the words.
-        for i in range(0, len(n), WORDS_AT_ONCE):
-            spelled = self.spelled(slice(i, i + WORDS_AT_ONCE))
-            weight = np.repeat(n[i:i + WORDS_AT_ONCE], np.diff(spelled.first))
+        """The ascending keys ``in_segments`` of all n-grams, their counts in the texts ``taught``, and where they stand.
+
+        The places are those of the n-grams within words, in the order of ``spelled`` and its ``grams``, of the pairs and of the triples.
+        """
+        n, keys, counts, kinds = self.counts(taught), [], [], []
+        for words, spelled in self.spelled():
+            weight = np.repeat(n[words], np.diff(spelled.first))
             for _, at, which, distinct in spelled.grams(ORDER):
-                keys.append(mixed(distinct))
-                counts.append(np.bincount(which, weight[at], len(distinct)))
-        which, distinct = pd.factorize(np.concatenate(keys))
-        keys, counts = [distinct], [np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int32)]
-        weight = np.repeat(taught, np.diff(self.first))
-        for found, used in zip(self.phrases, (weight, weight[self.inner])):
-            which, distinct = pd.factorize(found)
-            phrases.append((which + sum(map(len, keys))).astype(np.int32))
-            keys.append(distinct)
-            counts.append(np.bincount(which, used, len(distinct)).astype(np.int32))
-        # Each array goes as soon as the next one is made: together they are most of a task's memory.
-        for i, part in enumerate(keys):
-            keys[i] = in_segments(part, segments)
-        joined = np.concatenate(keys)
-        del keys, part, distinct, which, found, used, weight
-        order = np.argsort(joined)
-        place = np.empty(len(order), np.int32)
-        place[order] = np.arange(len(order))
-        joined = joined[order]
-        counts = np.concatenate(counts)[order]
-        del order
-        return joined, counts, [place[p] for p in phrases]
+                keys.append(in_segments(mixed(distinct), segments))
+                counts.append(np.bincount(which, weight[at], len(distinct)).astype(np.int32))
+        del weight, spelled, at, which, distinct
+        which, distinct = _distinct(np.concatenate(keys))
+        kinds.append((distinct, np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int32), which))
+        del keys, counts
+        used = np.repeat(taught, np.diff(self.first))
+        for size, among in ((2, used), (3, used[self.inner])):
+            which, distinct = _distinct(in_segments(self.phrases(size), segments))
+            kinds.append((distinct, np.bincount(which[among], minlength=len(distinct)).astype(np.int32), which))
+        joined = np.concatenate([distinct for distinct, _, _ in kinds])
+        joined.sort()
+        total, places = np.zeros(len(joined), np.int32), []
+        # Each kind goes as soon as it has its places: together they are most of a task's memory.
+        del which, distinct
+        while kinds:
+            distinct, part, which = kinds.pop(0)
+            place = np.searchsorted(joined, distinct).astype(np.int32)
+            total[place] += part
+            places.append(place[which])
+        return joined, total, places
 
 
 def _cut(letters: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -289,13 +309,13 @@ def _answer(asked: DataFrame) -> DataFrame:
         columns = {c: rows.column(c).to_pylist() for c in ("words", "n", "grams", "counts")}
         which, words = pd.factorize(np.frombuffer(b"".join(columns["words"]), np.uint64))
         n = np.bincount(which, _unpacked(columns["n"]), len(words)).astype(np.int64)
-        asked, grams = pd.factorize(np.concatenate([_from_steps(c) for c in columns["grams"]]))
-        counts = np.bincount(asked, _unpacked(columns["counts"]), len(grams)).astype(np.int64)
+        each = [np.cumsum([len(c) // size for c in columns[name]])[:-1] for name, size in (("words", 8), ("grams", 4))]
+        asked, grams = _distinct(np.concatenate([_from_steps(c) for c in columns.pop("grams")]))
+        counts = np.bincount(asked, _unpacked(columns.pop("counts")), len(grams)).astype(np.int64)
         grams = grams.astype(np.uint64)
         bits = fill_segment(grams[counts > 0], counts[counts > 0])
         # In slices, which bounds the memory for the places of their bits.
         levels = np.concatenate([levels_in(bits, grams[at:at + (1 << 18)]) for at in range(0, max(1, len(grams)), 1 << 18)])[asked]
-        each = [np.cumsum([len(c) // size for c in columns[name]])[:-1] for name, size in (("words", 8), ("grams", 4))]
         totals = [int(n.sum()), int((n > 0).sum()), int((n == 1).sum()), sum(rows.column("symbols").to_pylist())]
         return pa.table([rows.column("_segment"), rows.column("_block"), pa.array(map(_packed, np.split(n[which], each[0])), pa.binary()),
                          pa.array([part.tobytes() for part in np.split(levels, each[1])], pa.binary()),
@@ -324,7 +344,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", row_id: str = "doc_
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = in_blocks(docs, row_id, text, BLOCK_BYTES)
     segments = 1 + size * BITS_PER_BYTE // most_bits
-    asked = _ask(blocks.select(text, held_out, "_block"), text, held_out, segments)
+    # As many partitions as segments: a task sorts and holds all that its segments are asked.
+    asked = _ask(blocks.select(text, held_out, "_block"), text, held_out, segments).repartition(segments, "_segment")
     answers = stored(_answer(asked), "answers")
     tokens, distinct, once, symbols = (v or 0 for v in answers.agg(*[F.sum(c) for c in ("tokens", "distinct", "once", "symbols")]).first())
     model = WordModel(symbols, tokens, once)
@@ -336,19 +357,19 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", row_id: str = "doc_
         block, answers = Block(rows, text), answers.sort_by("_segment")
         n = _unpacked(answers.column("n").to_pylist())
         levels = np.frombuffer(b"".join(answers.column("levels").to_pylist()), np.uint8)
-        keys, (pairs, triples) = block.grams(np.zeros(rows.num_rows, bool), segments)[::2]
-        words = []
-        # In slices, which bounds the memory for their n-grams.
-        for i in range(0, len(n), WORDS_AT_ONCE):
-            spelled = block.spelled(slice(i, i + WORDS_AT_ONCE))
+        within, pairs, triples = block.grams(np.zeros(rows.num_rows, bool), segments)[2]
+        words, done = [], 0
+        for part, spelled in block.spelled():
             found = np.zeros((len(spelled.data), ORDER), np.uint8)
             for k, at, which, grams in spelled.grams(ORDER):
-                found[at, k - 1] = levels[np.searchsorted(keys, in_segments(mixed(grams), segments))][which]
-            words.append(model.word_scores(spelled, found, n[i:i + WORDS_AT_ONCE]))
+                found[at, k - 1] = levels[within[done:done + len(grams)]][which]
+                done += len(grams)
+            words.append(model.word_scores(spelled, found, n[part]))
         known = n[block.token]
         before = np.concatenate((n[block.words == END_HASH], known[:-1]))
         pair = np.minimum(count_of(levels[pairs]), np.minimum(before, known))
         logs = continued(np.concatenate(words)[block.token], pair, before)
+        del within, pairs, before
         inner = np.flatnonzero(block.inner)
         triple = np.minimum(count_of(levels[triples]), np.minimum(pair[inner - 1], pair[inner]))
         logs[inner] = continued(logs[inner], triple, pair[inner - 1])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -202,6 +204,21 @@ def test_language_model_asks_for_ngrams_in_less_than_their_keys(spark):
     assert (bloom_lm._from_steps(bloom_lm._steps(numbers)) == numbers).all()
 
 
+def test_ngrams_of_a_block_take_little_memory():
+    """Texts of made-up words, nearly all of them distinct."""
+    rng = np.random.default_rng(3)
+    rows = pa.table({"text": [" ".join(rng.bytes(6).hex() for _ in range(20_000)) for _ in range(8)]})
+    block = bloom_lm.Block(rows, "text")
+    tracemalloc.start()
+    try:
+        keys, counts, _ = block.grams(np.ones(8, bool), 4)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(keys) == len(counts) > 1_000_000 and (keys[1:] >= keys[:-1]).all()
+    assert peak < 75 * len(keys)
+
+
 def test_base_score_is_exact(docs):
     asked = docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False)))
     tokens = [(r.doc_id, r.held_out, [*BLANKS.findall(low(r.text)), None]) for r in asked.collect()]
