recipient_share_histogram: bounds and counts share one run of the shuffles

Symptom: the histogram shuffled every gift filing twice, 460 MB for 0.06 GB of input.
Evidence: two stages read the same 1.6 million filings and wrote 229 MB each; the first run only gave the smallest and largest share, the second the counts.
Fix: the bounds are now a subquery of the same plan, so Spark reuses the exchange behind the shares; no job runs while the histogram is built.
Effect: at 1 GB of input CPU 702 -> 421 s, shuffle 4.66 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.64 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2413 -> 1462 s, shuffle 28.25 -> 14.13 GB, spill 0.00 -> 0.00 GB, read 7.66 -> 3.83 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 628 -> 484 s, shuffle 4.63 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.63 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -148,23 +148,18 @@ def grouped_histogram(df: DataFrame, value: str, by: Sequence[str], bins: int) -
 def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
     """Equal-width counts over [min, max] of ``value``; empty bins included.
 
-    The two bounds reach the driver as scalars; counting is one grouped
-    aggregate, and the bin grid joins on the bin number.
+    The bounds are a subquery of the same plan, so that Spark runs the shuffles
+    behind ``df`` once for the bounds and the counts.
     """
-    v = df.filter(F.col(value).isNotNull())
-    mn, mx = v.agg(F.min(value), F.max(value)).first()
-    spark = df.sparkSession
-    grid = bin_edges_table(spark, bins)
-    if mn is None:
-        return grid.select("bin", F.lit(None).cast("double").alias("bin_lo"),
-                           F.lit(None).cast("double").alias("bin_hi"), F.lit(0).cast("long").alias("count"))
-    lo, hi = (mn - 0.5, mx + 0.5) if mn == mx else (float(mn), float(mx))
-    counts = v.groupBy(_bin_of(F.col(value), F.lit(lo), F.lit(hi), bins).alias("bin")).agg(
+    v = df.select(F.col(value).cast("double").alias("v")).where("v IS NOT NULL")
+    lo, hi = _widen(F.min("v"), F.max("v"))
+    bounds = v.agg(F.struct(lo.alias("lo"), hi.alias("hi"))).scalar()
+    lo, hi = F.col("bounds.lo"), F.col("bounds.hi")
+    counts = v.withColumn("bounds", bounds).groupBy(_bin_of(F.col("v"), lo, hi, bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("count"))
-    width = (hi - lo) / bins
-    return grid.join(counts, "bin", "left").select(
-        "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_lo"),
-        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_hi"),
+    width = (hi - lo) / float(bins)
+    return bin_edges_table(df.sparkSession, bins).withColumn("bounds", bounds).join(counts, "bin", "left").select(
+        "bin", (lo + (F.col("bin") - 1) * width).alias("bin_lo"), (lo + F.col("bin") * width).alias("bin_hi"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 

@@ -83,6 +83,27 @@ def test_histogram_laws(spark):
     assert min(r.bin_lo for r in h2) == 1.5
 
 
+def test_histogram_leaves_out_nulls_and_takes_no_rows(spark):
+    df = spark.createDataFrame([(None,), (1.0,), (3.0,), (None,), (3.0,)], "v double")
+    assert [tuple(r) for r in describe.histogram(df, "v", 2).orderBy("bin").collect()] == [(1, 1.0, 2.0, 1), (2, 2.0, 3.0, 2)]
+    for nothing in (df.where("v > 9"), df.where("v IS NULL")):
+        assert [tuple(r) for r in describe.histogram(nothing, "v", 2).orderBy("bin").collect()] == [(1, None, None, 0), (2, None, None, 0)]
+
+
+def test_histogram_runs_a_grouped_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        seen.add(1)
+        return float(x)
+
+    totals = spark.range(20).groupBy((F.col("id") % 5).alias("k")).agg(F.sum(counted("id")).alias("v"))
+    h = describe.histogram(totals, "v", 4).orderBy("bin").collect()
+    assert [r["count"] for r in h] == [1, 1, 1, 2]
+    assert seen.value == 20
+
+
 BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(getattr(jobs, n), "__module__", "") == "givingpanels.jobs"
               and not n.startswith("gift_stream") and n not in {
